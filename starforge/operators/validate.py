@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 from starforge.session import BROADCAST_MAX_ROWS
 
 
-def dictionary_keys(dictionary: DataFrame, key_column: str | None = None) -> DataFrame:
-    """The valid key set of a dictionary: its first (or named) column, distinct, as ``key``."""
+def dictionary_keys(
+    dictionary: DataFrame, key_column: str | None = None, distinct: bool = False
+) -> DataFrame:
+    """The valid key set of a dictionary: its first (or named) column, as ``key``.
+
+    Semi joins ignore repeated keys, so the distinct (a shuffle) is only taken
+    when asked for.
+    """
     key_column = key_column or dictionary.columns[0]
-    return dictionary.select(F.col(key_column).alias("key")).distinct()
+    keys = dictionary.select(F.col(key_column).alias("key"))
+    return keys.distinct() if distinct else keys
 
 
 def key_as_text(value: Column) -> Column:
@@ -33,15 +40,26 @@ def _broadcast_if_bounded(keys: Mapping[str, DataFrame], max_rows: int) -> dict[
     union = frames[0].select(F.lit(1).alias("one"))
     for f in frames[1:]:
         union = union.unionAll(f.select(F.lit(1).alias("one")))
-    small = union.limit(max_rows + 1).count() <= max_rows
+    small = union.count() <= max_rows
     return {c: (F.broadcast(k) if small else k) for c, k in keys.items()}
 
 
+def proven_bindings(
+    bindings: Mapping[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS
+) -> dict[str, DataFrame]:
+    """Prove all key sets small together (one count) and mark them for broadcast.
+
+    Pass the result to the filters with ``max_broadcast_rows=None`` so they do
+    not count again.
+    """
+    return _broadcast_if_bounded(dict(bindings), max_rows)
+
+
 def dictionary_filter(
     df: DataFrame,
     bindings: Mapping[str, DataFrame],
     order: Sequence[str] | None = None,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Keep rows whose every bound column holds a key of its dictionary.
 
@@ -51,7 +69,9 @@ def dictionary_filter(
     join on an expression, which keeps the column order.
     """
     names = [c for c in (order or list(bindings)) if c in df.columns and c in bindings]
-    keys = _broadcast_if_bounded({c: bindings[c] for c in names}, max_broadcast_rows)
+    keys = {c: bindings[c] for c in names}
+    if max_broadcast_rows is not None:
+        keys = _broadcast_if_bounded(keys, max_broadcast_rows)
     out = df
     for c in names:
         k = keys[c].withColumnRenamed("key", f"__key_{c}")
@@ -63,14 +83,16 @@ def rule_flags(
     df: DataFrame,
     bindings: Mapping[str, DataFrame],
     order: Sequence[str],
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Add a boolean ``__ok_<column>`` per rule instead of filtering.
 
     Dictionaries have unique keys, so the left joins neither lose nor repeat rows.
     Used by the cleaning funnel to evaluate all rules in one pass.
     """
-    keys = _broadcast_if_bounded({c: bindings[c] for c in order}, max_broadcast_rows)
+    keys = {c: bindings[c] for c in order}
+    if max_broadcast_rows is not None:
+        keys = _broadcast_if_bounded(keys, max_broadcast_rows)
     out = df
     for c in order:
         k = keys[c].select(F.col("key").alias(f"__key_{c}")).distinct()

@@ -65,6 +65,27 @@ RAW_AIRPORTS_DDL = (
 )
 RAW_AIRPORTS = ddl_schema(RAW_AIRPORTS_DDL)
 
+# Declared schemas of every input table, so reads need no footer inference.
+INPUT_DDL = {
+    "arrival_records": RAW_ARRIVALS_DDL,
+    "city_demographics": RAW_DEMOGRAPHICS_DDL,
+    "airport_codes": RAW_AIRPORTS_DDL,
+    "country_temperatures": (
+        "dt date, average_temperature double, average_temperature_uncertainty double, "
+        "country string"),
+    "city_temperatures": (
+        "dt date, average_temperature double, average_temperature_uncertainty double, "
+        "city string, country string, latitude string, longitude string"),
+    "code_labels": "line_no bigint, line string",
+    "port_codes": "code string, port string, state string",
+    "country_codes": "code bigint, name string",
+    "state_codes": "code string, state string",
+    "visa_modes": "id bigint, mode string",
+    "visa_types": "code string, mode string, description string",
+    "arrival_modes": "id bigint, name string",
+}
+INPUTS = {name: ddl_schema(ddl) for name, ddl in INPUT_DDL.items()}
+
 # Star tables, in warehouse column order.
 STAR_DDL = {
     "fact_immigration": (

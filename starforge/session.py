@@ -39,11 +39,11 @@ def run_folder(spark: SparkSession, label: str) -> str:
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
-    The proof is a count over ``limit(max_rows + 1)``, which stops early on a
-    large input. Beyond the bound the frame is returned unhinted, so Spark plans
-    a shuffle join (with adaptive skew handling) instead.
+    The proof is a row count (metadata-cheap for a stored Parquet table).
+    Beyond the bound the frame is returned unhinted, so Spark plans a shuffle
+    join (with adaptive skew handling) instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 

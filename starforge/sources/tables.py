@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.schemas import INPUTS
+
 # Raw sources of the monthly job and the code dictionaries that validate them.
 RAW_TABLES = [
     "arrival_records", "city_demographics", "airport_codes", "country_temperatures",
@@ -21,8 +23,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table; columns are pruned and filters pushed by the planner."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one input table under its declared schema (no footer inference);
+    columns are pruned and filters pushed to the scan by the planner."""
+    schema = INPUTS.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(data_dir, name))
 
 
 class Inputs:
