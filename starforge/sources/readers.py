@@ -29,11 +29,12 @@ def read_delimited(
     With a declared ``schema`` there is no inference pass: every field is read
     as text, columns are matched to the schema by name, case-insensitively and
     in any header order, and each is cast to its declared type (a value that
-    does not parse becomes NULL). Empty fields are NULL; text such as ``NA``
-    stays a value. Without a schema, types are inferred as a one-off.
+    does not parse becomes NULL). Empty fields are NULL; outer blanks and
+    text such as ``NA`` stay part of the value. Without a schema, types are inferred as a one-off.
     """
     reader = (spark.read.option("header", header).option("sep", sep)
-              .option("escape", escape).option("mode", "PERMISSIVE"))
+              .option("escape", escape).option("mode", "PERMISSIVE")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     raw = reader.csv(path)

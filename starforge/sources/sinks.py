@@ -32,10 +32,11 @@ def write_parquet(
 
 def write_csv(df: DataFrame, path: str, header: bool = False, sep: str = ",") -> None:
     """Replace ``path`` with comma text: quotes only where needed (doubled inside),
-    NULL as an empty field, and no header line unless asked."""
+    NULL as an empty field, outer blanks kept, and no header line unless asked."""
     (df.write.mode("overwrite")
      .option("header", header).option("sep", sep)
      .option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", '""')
      .csv(path))
 
@@ -57,23 +58,27 @@ def qualified(database: str, table: str) -> str:
 def create_star_schema(spark: SparkSession, database: str, location: str) -> None:
     """Drop the fact, then the dimensions, and recreate all eight empty tables.
 
-    The fact is partitioned by report year and month so that a month can be
-    replaced or pruned on its own.
+    Tables are managed by the database, stored under its ``location``. The fact
+    is partitioned by report year and month so that a month can be replaced or
+    pruned on its own.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    create_database(spark, database, location)
     for table in reversed(STAR_TABLES):
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
     for table in STAR_TABLES:
-        create_table(spark, database, table, f"{location}/{table}")
+        create_table(spark, database, table)
 
 
-def create_table(
-    spark: SparkSession, database: str, table: str, location: str, ddl: str | None = None
-) -> None:
+def create_database(spark: SparkSession, database: str, location: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+
+
+def create_table(spark: SparkSession, database: str, table: str, ddl: str | None = None) -> None:
+    """Create one star table (managed, Parquet) with its declared columns."""
     ddl = ddl or STAR_DDL[table]
     partition = " PARTITIONED BY (report_year, report_month)" if table == "fact_immigration" else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} ({ddl}) "
-              f"USING parquet{partition} LOCATION '{location}'")
+              f"USING parquet{partition}")
 
 
 def align_to_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
