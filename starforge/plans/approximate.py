@@ -13,12 +13,14 @@ from starforge.plans.arrivals import fact_frame
 
 
 def approx_distinct_per_group(
-    fact: DataFrame, group: str, value: str, rsd: float = 0.01
+    fact: DataFrame, group: str, value: str, rsd: float = 0.005
 ) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-NULL values per non-NULL group.
 
-    ``rsd`` is the relative standard deviation; small groups are counted in the
-    sketch's sparse, near-exact mode.
+    ``rsd`` is the relative standard deviation. At 0.005 each group keeps 2^16
+    registers (about 48 kB), which keeps register collisions, and so the error
+    of small groups, far below 5%; the state per group is fixed, whatever the
+    group's size.
     """
     return (fact.where(F.col(group).isNotNull())
             .groupBy(group)
