@@ -17,7 +17,7 @@ from starforge.functions import (
     parse_ymd,
     whole_number,
 )
-from starforge.operators.validate import dictionary_filter, proven_bindings
+from starforge.operators.validate import dictionary_filter, inline_key_sets
 from starforge.schemas import RAW_ARRIVALS, STAR
 from starforge.session import run_folder
 from starforge.sources.readers import dictionary_registry
@@ -60,12 +60,12 @@ def type_arrivals(raw: DataFrame) -> DataFrame:
 
 
 def arrival_bindings(inputs: Inputs, validate_ports: bool = False) -> dict[str, DataFrame]:
-    """Key frames of the six arrival rules (plus ports when asked), proven small
-    together by one count and marked for broadcast."""
+    """Keys of the six arrival rules (plus ports when asked), gathered by one
+    bounded job so every rule is an IN test."""
     tables = {t: inputs.table(t) for t in
               ["country_codes", "state_codes", "port_codes", "visa_modes", "visa_types",
                "arrival_modes"]}
-    registry = proven_bindings(dictionary_registry(tables))
+    registry = inline_key_sets(dictionary_registry(tables))
     if validate_ports:
         registry["us_airport_code"] = registry["us_port"]
     return registry
@@ -76,7 +76,7 @@ def clean_arrivals(
 ) -> DataFrame:
     """Typed arrival forms that pass every dictionary rule; repeats are kept."""
     order = ARRIVAL_RULES + (["us_airport_code"] if validate_ports else [])
-    return dictionary_filter(type_arrivals(raw), bindings, order, max_broadcast_rows=None)
+    return dictionary_filter(type_arrivals(raw), bindings, order)
 
 
 def with_stay_days(clean: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def clean_arrivals_wide(raw: DataFrame, bindings: Mapping[str, DataFrame]) -> Da
         "visatype": wide_bindings["visatype"], "i94mode": wide_bindings["i94mode"],
         "i94port": wide_bindings["i94port"],
     }
-    return dictionary_filter(keyed, rules, max_broadcast_rows=None).drop("__cit", "__res")
+    return dictionary_filter(keyed, rules).drop("__cit", "__res")
 
 
 # ---------------------------------------------------------------- jobs
