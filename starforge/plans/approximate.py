@@ -10,21 +10,41 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.plans.arrivals import fact_frame
+from starforge.session import bounded_broadcast, checkpointed
 
 
 def approx_distinct_per_group(
-    fact: DataFrame, group: str, value: str, rsd: float = 0.005
+    fact: DataFrame, group: str, value: str, rsd: float = 0.01, exact_below: int = 2_000,
+    alias: str = "distinct_admissions",
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values per non-NULL group.
-
-    ``rsd`` is the relative standard deviation. At 0.005 each group keeps 2^16
-    registers (about 48 kB), which keeps register collisions, and so the error
-    of small groups, far below 5%; the state per group is fixed, whatever the
-    group's size.
+    """Distinct non-NULL values per non-NULL group: exact for small groups, a
+    HyperLogLog++ sketch for large ones.
+
+    A coarse sketch (512 registers per group) first sorts the groups into small
+    and large; the per-group table is kept as a checkpoint. Each row then
+    takes one path: rows of small groups are counted exactly (distinct pairs,
+    combined map-side), rows of large groups feed a sketch with relative
+    standard deviation ``rsd`` (2^14 registers, about 12 kB per group at 0.01).
+    A single register collision would move a small group's estimate by
+    several percent, which the exact path avoids, while a large group never
+    shuffles its distinct values.
     """
-    return (fact.where(F.col(group).isNotNull())
-            .groupBy(group)
-            .agg(F.approx_count_distinct(value, rsd).alias("distinct_admissions")))
+    present = fact.where(F.col(group).isNotNull())
+    coarse = present.groupBy(group).agg(F.approx_count_distinct(value, 0.05).alias("__est"))
+    groups = checkpointed(coarse)
+    small = bounded_broadcast(groups.where(F.col("__est") < exact_below).select(
+        F.col(group).alias("__g")))
+    large = bounded_broadcast(groups.where(F.col("__est") >= exact_below).select(
+        F.col(group).alias("__g")))
+    exact = (present.join(small, present[group] == small["__g"], "left_semi")
+             .where(F.col(value).isNotNull())
+             .select(group, value).distinct()
+             .groupBy(group).agg(F.count(F.lit(1)).alias("__n")))
+    sketched = (present.join(large, present[group] == large["__g"], "left_semi")
+                .groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("__n")))
+    counts = exact.unionByName(sketched).withColumnRenamed(group, "__cg")
+    joined = groups.join(counts, groups[group] == counts["__cg"], "left")
+    return joined.select(group, F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias(alias))
 
 
 def approx_quantiles(

@@ -37,7 +37,7 @@ from starforge.plans.dictionaries import (
     build_dim_visa_type,
 )
 from starforge.schemas import STAR, STAR_TABLES
-from starforge.session import run_folder
+from starforge.session import checkpointed, run_folder
 from starforge.sources.sinks import write_parquet
 from starforge.sources.tables import RAW_TABLES, Inputs, table_path
 
@@ -89,7 +89,17 @@ def write_star(spark: SparkSession, data_dir: str, folder: str) -> dict[str, Dat
 
 
 def stored_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return write_star(spark, data_dir, run_folder(spark, "star"))
+    """The star tables for checks and joins: the fact is computed once and
+    kept as a reliable checkpoint in the shared folder (so the date dimension
+    and every check read the same stored rows); the small dimensions stay
+    plans over their inputs."""
+    inputs = Inputs(spark, data_dir)
+    raw = read_raw_arrivals(spark, table_path(data_dir, "arrival_records"))
+    fact = checkpointed(build_fact(raw, arrival_bindings(inputs)))
+    tables = dimension_frames(spark, data_dir)
+    tables["dim_date"] = build_dim_date(fact)
+    tables["fact_immigration"] = fact
+    return {t: tables[t] for t in STAR_TABLES}
 
 
 def run_data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:

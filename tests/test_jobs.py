@@ -19,6 +19,10 @@ def test_approximate_aggregates_within_bounds(spark, mid_dir):
         fact, "us_airport_code", "admission_number").collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    sketched = {r[0]: r[1] for r in approximate.approx_distinct_per_group(
+        fact, "us_airport_code", "admission_number", exact_below=50).collect()}
+    assert sketched.keys() == exact.keys()
+    assert all(abs(sketched[k] - exact[k]) <= 0.05 * exact[k] for k in exact if exact[k] >= 200)
     q = approximate.approx_quantiles(fact, "visa_type_code", "stay_days", {"p50": 0.5, "p90": 0.9})
     values = {}
     for r in fact.where(F.col("stay_days").isNotNull()).select("visa_type_code", "stay_days").collect():
