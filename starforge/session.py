@@ -36,13 +36,19 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/starforge/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = True
+) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
-    The proof is a row count (metadata-cheap for a stored Parquet table).
-    Beyond the bound the frame is returned unhinted, so Spark plans a shuffle
-    join (with adaptive skew handling) instead.
+    A derived frame (an aggregate, a dimension built from several inputs) is
+    first stored as a reliable checkpoint, so that the proof and the join read
+    the same computed rows instead of computing them twice. Beyond the bound
+    the frame is returned unhinted, so Spark plans a shuffle join (with
+    adaptive skew handling) instead.
     """
+    if materialize:
+        df = checkpointed(df)
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
