@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, for tests.
 
-Each ``<name>.sql`` beside the job modules computes one result over views named
-like the input tables. A file whose first line is ``-- uses: a, b`` may read the
+Each ``<name>.sql`` beside the job modules (in ``plans`` and ``sources``)
+computes one result over views named like the input tables. A file whose first line is ``-- uses: a, b`` may read the
 results of other files ``a`` and ``b`` as relations; they are prepended as
 common table expressions.
 """
@@ -10,11 +10,20 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).resolve().parent
+_PACKAGE = Path(__file__).resolve().parent.parent
+_FOLDERS = [_PACKAGE / "plans", _PACKAGE / "sources"]
+
+
+def _file(name: str) -> Path:
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path
+    raise FileNotFoundError(f"no reference SQL named {name}")
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))
 
 
 def _uses(text: str) -> list[str]:
@@ -30,7 +39,7 @@ def _body(text: str) -> str:
 
 
 def _ctes(name: str, seen: dict[str, str]) -> None:
-    text = (_HERE / f"{name}.sql").read_text()
+    text = _file(name).read_text()
     for dep in _uses(text):
         if dep not in seen:
             _ctes(dep, seen)
@@ -40,7 +49,7 @@ def _ctes(name: str, seen: dict[str, str]) -> None:
 
 def reference_sql(name: str) -> str:
     """The full SQL of ``name``, with the results it uses inlined."""
-    text = (_HERE / f"{name}.sql").read_text()
+    text = _file(name).read_text()
     deps: dict[str, str] = {}
     for dep in _uses(text):
         _ctes(dep, deps)

@@ -3,9 +3,10 @@
 import pytest
 
 from starforge.plans import (
-    airports, analyses, arrivals, countries, demographics, dictionaries, exploration, records,
-    refresh, star,
+    airports, analyses, approximate, arrivals, countries, demographics, dictionaries, exploration,
+    records, refresh, star, warehouse,
 )
+from starforge.sources import labels
 from starforge.plans.reference_sql import available, reference_sql
 from tests.compare import duck, rows_of_duck, rows_of_spark, same_rows
 
@@ -62,6 +63,16 @@ JOBS = {
     "drop_sparse_columns": exploration.run_drop_sparse_columns,
     "rename_positional": exploration.run_rename_positional,
     "monthly_refresh": refresh.run_monthly_refresh,
+    "clean_arrivals_wide": arrivals.run_clean_arrivals_wide,
+    "approx_top_residence_countries": approximate.run_approx_top_residence_countries,
+    "corrected_arrival_records": records.run_corrected_arrival_records,
+    "missing_matrix": exploration.run_missing_matrix,
+    "missing_profile_us_airports": exploration.run_missing_profile_us_airports,
+    "table_summary": star.run_table_summary,
+    "check_columns": star.run_check_columns,
+    "label_dictionaries": labels.run_label_dictionaries,
+    "dictionary_label_drift": labels.run_dictionary_label_drift,
+    "export_star_to_warehouse": warehouse.run_export_star_to_warehouse,
 }
 
 # Jobs compared on the rows with nulls, repeats and repeated keys as well.
@@ -69,7 +80,8 @@ ODD = ["clean_arrivals", "arrivals_fact", "dim_us_state", "dim_country", "clean_
        "airports_keep_last", "latest_arrival_version", "repeated_arrival_records",
        "demographic_duplicate_rows", "missing_profile", "describe_local_code",
        "cleaning_funnel_arrivals", "check_foreign_keys", "rolling_7day_port_arrivals",
-       "arrivals_month_over_month"]
+       "arrivals_month_over_month", "corrected_arrival_records", "missing_matrix",
+       "missing_profile_us_airports", "check_columns", "label_dictionaries"]
 
 
 def test_every_reference_sql_has_a_job():
