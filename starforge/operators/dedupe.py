@@ -59,11 +59,25 @@ def dedupe_keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
             .select(*df.columns))
 
 
-def _repeat(df: DataFrame, copies: str) -> DataFrame:
-    """Emit each row ``copies`` times (rows with fewer than one copy vanish)."""
-    return (df.where(F.col(copies) > 0)
-            .withColumn("__n", F.explode(F.sequence(F.lit(1), F.col(copies).cast("int"))))
-            .drop("__n", copies))
+# Copies of one row generated by a single task; larger counts are split first.
+REPEAT_CHUNK = 100_000
+
+
+def repeat_rows(df: DataFrame, copies: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Emit each row ``copies`` times (rows with fewer than one copy vanish).
+
+    A row's copies are first cut into chunks of at most ``chunk``; the chunk
+    rows are spread over tasks by hash, and each task then expands its chunks.
+    A row repeated a billion times is thus written by many tasks, not one.
+    """
+    positive = df.where(F.col(copies) > 0).withColumn(copies, F.col(copies).cast("bigint"))
+    n_chunks = F.ceil(F.col(copies) / F.lit(chunk)).cast("int")
+    chunks = positive.withColumn("__chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
+    size = F.least(F.lit(chunk).cast("bigint"), F.col(copies) - F.col("__chunk") * F.lit(chunk))
+    spread = chunks.withColumn("__size", size.cast("int")).repartition(
+        F.xxhash64(*[F.col(c) for c in df.columns if c != copies], F.col("__chunk")))
+    return (spread.withColumn("__n", F.explode(F.sequence(F.lit(1), F.col("__size"))))
+            .drop("__n", "__size", "__chunk", copies))
 
 
 def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,7 +90,7 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     rest = [c for c in df.columns if c not in keys]
     versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
     if not rest:
-        return _repeat(versions.withColumn("__copies", F.col("__copies") - 1), "__copies")
+        return repeat_rows(versions.withColumn("__copies", F.col("__copies") - 1), "__copies")
     firsts = versions.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("__first"))
     firsts = firsts.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__first")
     on = reduce(lambda a, b: a & b,
@@ -86,7 +100,7 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     extra = joined.select(
         *df.columns,
         (F.col("__copies") - F.when(is_first, 1).otherwise(0)).alias("__copies"))
-    return _repeat(extra, "__copies")
+    return repeat_rows(extra, "__copies")
 
 
 def pivot_measures(

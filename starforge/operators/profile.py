@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.numbers import is_missing
+from starforge.session import checkpointed
 
 
 def _unpivot(df: DataFrame, ids: Sequence[str], columns: Sequence[str], value: str) -> DataFrame:
@@ -47,19 +48,22 @@ def missing_profile(
 def missing_matrix(df: DataFrame, block: F.Column) -> DataFrame:
     """Missing share per (block, column) for the columns missing anywhere.
 
-    Shares of 0 are kept for those columns. A window over the per-block
-    aggregate (one row per block and column) finds the columns missing anywhere.
+    Shares of 0 are kept for those columns. The per-block counts (one row per
+    block) are kept as a checkpoint; one aggregate over them tells which
+    columns are missing anywhere, and only those are unpivoted.
     """
     columns = list(df.columns)
-    counts = df.groupBy(block.alias("block")).agg(
+    counts = checkpointed(df.groupBy(block.alias("block")).agg(
         F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(is_missing(df, c)).cast("bigint").alias(c) for c in columns])
-    rows = _unpivot(counts, ["block", "__rows"], columns, "__missing")
-    anywhere = F.sum("__missing").over(Window.partitionBy("column_name"))
-    return (rows.withColumn("__anywhere", anywhere)
-            .where(F.col("__anywhere") > 0)
-            .select("block", "column_name",
-                    (F.col("__missing") / F.col("__rows")).alias("missing_share")))
+        *[F.count_if(is_missing(df, c)).cast("bigint").alias(c) for c in columns]))
+    totals = counts.agg(*[F.sum(c).alias(c) for c in columns]).first()
+    present = [c for c in columns if totals[c]]
+    if not present:
+        return counts.select(F.col("block"), F.lit(None).cast("string").alias("column_name"),
+                             F.lit(None).cast("double").alias("missing_share")).limit(0)
+    rows = _unpivot(counts, ["block", "__rows"], present, "__missing")
+    return rows.select("block", "column_name",
+                       (F.col("__missing") / F.col("__rows")).alias("missing_share"))
 
 
 def describe_column(df: DataFrame, column: str) -> DataFrame:

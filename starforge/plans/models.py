@@ -10,10 +10,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.plans.arrivals import fact_frame
+from starforge.session import checkpointed
 
 CATEGORICAL = ["visa_type_code", "residence_country_code", "gender", "visa_mode_id",
                "arrival_type_id"]
@@ -76,17 +77,21 @@ def overstay_risk_model(fact: DataFrame) -> DataFrame:
 def arrival_volume_forecast(fact: DataFrame) -> DataFrame:
     """Next month's arrivals per port from a least-squares trend over its report months.
 
-    Monthly counts per port are aggregated first; the trend is the built-in
-    regression aggregate over those months. The forecast month follows the
-    latest month in the data; a port with one month repeats it, and forecasts
-    are floored at 0.
+    Monthly counts per port are aggregated first and kept as a checkpoint; the
+    latest month is one scalar read from them, and the trend is the built-in
+    regression aggregate over each port's months. The forecast month follows
+    the latest month in the data; a port with one month repeats it, and
+    forecasts are floored at 0.
     """
-    monthly = (fact.groupBy("us_airport_code", "report_year", "report_month")
-               .agg(F.count(F.lit(1)).alias("n"))
-               .withColumn("__m", F.col("report_year").cast("int") * 12
-                           + F.col("report_month").cast("int") - 1))
-    last = F.max("__m").over(Window.partitionBy())
-    monthly = monthly.withColumn("__next", last + 1)
+    monthly = checkpointed(
+        fact.groupBy("us_airport_code", "report_year", "report_month")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("__m", F.col("report_year").cast("int") * 12
+                    + F.col("report_month").cast("int") - 1))
+    last = monthly.agg(F.max("__m")).first()[0]
+    if last is None:
+        last = -1
+    monthly = monthly.withColumn("__next", F.lit(last + 1))
     per_port = monthly.groupBy("us_airport_code").agg(
         F.first("__next").alias("__next"),
         F.count(F.lit(1)).alias("months_used"),

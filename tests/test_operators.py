@@ -154,3 +154,11 @@ def test_foreign_keys_null_is_never_orphan(spark):
     dim = spark.createDataFrame([("A",)], "code string")
     out = foreign_key_orphans(fact, {"dim": dim}, {"code": ("dim", "code")}).first()
     assert (out["orphan_rows"], out["orphan_values"]) == (2, 1)
+
+
+def test_repeat_rows_splits_large_counts(spark):
+    from starforge.operators.dedupe import repeat_rows
+
+    df = spark.createDataFrame([("a", 10), ("b", 0), (None, 3), ("c", 1)], "k string, n long")
+    got = collections.Counter(r[0] for r in repeat_rows(df, "n", chunk=3).collect())
+    assert got == {"a": 10, None: 3, "c": 1}
