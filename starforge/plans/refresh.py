@@ -25,7 +25,7 @@ from starforge.plans.star import dimension_frames, read_star
 from starforge.schemas import STAR, STAR_TABLES
 from starforge.session import run_folder
 from starforge.sources.readers import token_of_period
-from starforge.sources.sinks import write_parquet
+from starforge.sources.sinks import write_parquet, write_tables
 
 
 def _stored_dates(spark: SparkSession, path: str) -> DataFrame | None:
@@ -44,8 +44,8 @@ def refresh_month(
     suite: list[Check] | None = None,
 ) -> DataFrame:
     """Run the monthly refresh for one report month; return the check report."""
-    for table, df in dimension_frames(spark, data_dir).items():
-        write_parquet(df, f"{warehouse}/{table}")
+    write_tables({f"{warehouse}/{table}": df
+                  for table, df in dimension_frames(spark, data_dir).items()})
 
     raw, bindings = model_inputs(spark, data_dir)
     month_raw = raw.where((F.col("i94yr") == F.lit(float(year)))

@@ -38,7 +38,7 @@ from starforge.plans.dictionaries import (
 )
 from starforge.schemas import STAR, STAR_TABLES
 from starforge.session import checkpointed, run_folder
-from starforge.sources.sinks import write_parquet
+from starforge.sources.sinks import write_tables
 from starforge.sources.tables import RAW_TABLES, Inputs, table_path
 
 
@@ -81,8 +81,8 @@ def write_star(spark: SparkSession, data_dir: str, folder: str) -> dict[str, Dat
     Dimensions are written first; the fact is written once, partitioned by
     report month, and the date dimension is derived from the stored fact.
     """
-    for table, df in dimension_frames(spark, data_dir).items():
-        write_parquet(df, f"{folder}/{table}")
+    write_tables({f"{folder}/{table}": df
+                  for table, df in dimension_frames(spark, data_dir).items()})
     raw, bindings = model_inputs(spark, data_dir)
     transform_arrivals(spark, raw, bindings, f"{folder}/fact_immigration", f"{folder}/dim_date")
     return read_star(spark, folder)

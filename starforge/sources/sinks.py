@@ -30,6 +30,21 @@ def write_parquet(
     writer.parquet(path)
 
 
+def write_tables(tables: Mapping[str, DataFrame], max_parallel: int = 4) -> None:
+    """Replace each path (key) with its rows as Parquet, submitting up to
+    ``max_parallel`` independent write jobs at once.
+
+    Small tables leave most executor cores idle when written one after the
+    other; Spark runs jobs submitted from several threads side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        futures = [pool.submit(write_parquet, df, path) for path, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
 def write_csv(df: DataFrame, path: str, header: bool = False, sep: str = ",") -> None:
     """Replace ``path`` with comma text: quotes only where needed (doubled inside),
     NULL as an empty field, outer blanks kept, and no header line unless asked."""
