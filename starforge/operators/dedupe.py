@@ -123,6 +123,23 @@ def pivot_measures(
     return df.groupBy(*keys).agg(*aggs)
 
 
+def summarize_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    sums: Mapping[str, str] | None = None,
+    means: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Per group, sums and unweighted means of columns, each cast to a type.
+
+    ``sums`` and ``means`` map a column to the type of its result. NULLs are
+    skipped and a column NULL throughout a group stays NULL (not 0). One
+    aggregate, combined map-side.
+    """
+    aggs = [F.sum(c).cast(t).alias(c) for c, t in (sums or {}).items()]
+    aggs += [F.avg(c).cast(t).alias(c) for c, t in (means or {}).items()]
+    return df.groupBy(*keys).agg(*aggs)
+
+
 def sort_rows(df: DataFrame, *order: Column | str) -> DataFrame:
     return df.orderBy(*order)
 

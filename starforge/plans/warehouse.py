@@ -12,10 +12,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starforge.plans.star import stored_star
 from starforge.schemas import STAR_TABLES
 from starforge.session import run_folder
+from starforge.sources.readers import read_delimited
 from starforge.sources.sinks import (
     create_star_schema,
     load_append,
@@ -53,6 +55,21 @@ def export_to_catalog(
     return out
 
 
+def load_dictionary_table(
+    spark: SparkSession, csv_path: str, table: str, schema: StructType
+) -> None:
+    """Replace a static dimension from a dictionary file with a header line.
+
+    The header is skipped, fields are read as text and cast to ``schema``
+    (the dictionary's own columns, in order), and the rows are aligned by
+    position to the target table, whose declared schema is kept.
+    """
+    rows = read_delimited(spark, csv_path, schema=schema)
+    target = spark.table(table).schema
+    aligned = rows.toDF(*target.fieldNames())
+    load_replace(spark, aligned, table)
+
+
 def export_to_jdbc(
     tables: Mapping[str, DataFrame], url: str, properties: Mapping[str, str] | None = None,
     schema: str | None = None,

@@ -162,3 +162,31 @@ def test_repeat_rows_splits_large_counts(spark):
     df = spark.createDataFrame([("a", 10), ("b", 0), (None, 3), ("c", 1)], "k string, n long")
     got = collections.Counter(r[0] for r in repeat_rows(df, "n", chunk=3).collect())
     assert got == {"a": 10, None: 3, "c": 1}
+
+
+def test_summarize_groups_keeps_all_null_as_null(spark):
+    from starforge.operators.dedupe import summarize_groups
+
+    df = spark.createDataFrame([("x", 1, None), ("x", 3, None), ("y", None, 2.0)],
+                               "k string, a int, b double")
+    got = {r["k"]: (r["a"], r["b"]) for r in summarize_groups(
+        df, ["k"], sums={"a": "int"}, means={"b": "float"}).collect()}
+    assert got == {"x": (4, None), "y": (None, 2.0)}
+
+
+def test_load_dictionary_table_replaces_and_keeps_schema(spark, tmp_path):
+    from starforge.plans.warehouse import load_dictionary_table, new_database_name
+    from starforge.schemas import ddl_schema
+    from starforge.sources.sinks import create_database, create_table, load_append, qualified
+
+    db = new_database_name()
+    create_database(spark, db, str(tmp_path / "wh"))
+    create_table(spark, db, "dim_visa_mode")
+    target = qualified(db, "dim_visa_mode")
+    load_append(spark, spark.createDataFrame([(9, "old")], "id int, name string"), target)
+    path = tmp_path / "visa_mode.csv"
+    path.write_text("id,mode\n1,Business\n2,Pleasure\n3,Student\n", encoding="utf-8")
+    load_dictionary_table(spark, str(path), target, ddl_schema("id bigint, mode string"))
+    rows = sorted(tuple(r) for r in spark.table(target).collect())
+    assert rows == [(1, "Business"), (2, "Pleasure"), (3, "Student")]
+    assert spark.table(target).schema.simpleString() == "struct<id:smallint,name:string>"
