@@ -33,8 +33,10 @@ def _conform(chunk: pd.DataFrame, schema: StructType) -> pd.DataFrame:
     for f in schema.fields:
         col = chunk[f.name] if f.name in chunk.columns else pd.Series([None] * len(chunk))
         if f.dataType.simpleString() == "string":
+            # The format has no NULL text: a missing character value is blank.
             col = col.map(lambda v: v.decode("latin-1") if isinstance(v, bytes) else v)
-            col = col.where(col.notna(), None)
+            col = col.map(lambda v: None if v is None or (isinstance(v, str) and v.strip() == "")
+                          or (not isinstance(v, str) and pd.isna(v)) else v)
         out[f.name] = col.values
     return out
 
@@ -44,14 +46,16 @@ def read_sas(
     path: str,
     schema: StructType | None = None,
     decoder: Decoder | None = None,
+    fmt: str | None = None,
 ) -> DataFrame:
     """Read every matching file with lower-cased column names under ``schema``.
 
     ``path`` may be a file, a folder or a glob. ``decoder`` turns one path into
-    pandas chunks; the default decodes with pandas.
+    pandas chunks; the default decodes with pandas, in the format ``fmt``
+    (``sas7bdat`` or ``xport``; by default taken from the file name).
     """
     schema = schema or RAW_ARRIVALS
-    decode = decoder or pandas_sas_chunks
+    decode = decoder or (lambda p: pandas_sas_chunks(p, fmt=fmt))
     files = (spark.read.format("binaryFile").load(path).select("path"))
     n = max(1, files.count())
     by_file = files.repartition(n, "path")
