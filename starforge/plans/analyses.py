@@ -228,6 +228,41 @@ def country_temperature_trend(readings: DataFrame) -> DataFrame:
         (F.regr_slope("mean", F.col("year").cast("double")) * F.lit(10.0)).alias("slope_per_decade"))
 
 
+def arrivals_by_visa_mode_and_month(fact: DataFrame, dim_visa_mode: DataFrame) -> DataFrame:
+    """Arrivals per travel purpose (visa mode) and calendar month of arrival.
+
+    Counted on the fact first, then named by the (small, size-checked) visa
+    mode dimension; forms whose mode has no dimension row keep a NULL name.
+    """
+    counts = (fact.where(F.col("arrival_date").isNotNull())
+              .groupBy("visa_mode_id",
+                       F.year("arrival_date").cast("smallint").alias("year"),
+                       F.month("arrival_date").cast("smallint").alias("month"))
+              .agg(_count().alias("arrivals")))
+    modes = bounded_broadcast(dim_visa_mode.select(F.col("id").alias("__id"),
+                                                   F.col("name").alias("visa_mode")))
+    joined = counts.join(modes, counts["visa_mode_id"] == modes["__id"], "left")
+    return joined.select("visa_mode_id", "visa_mode", "year", "month", "arrivals")
+
+
+def port_state_mismatch(fact: DataFrame, ports: DataFrame) -> DataFrame:
+    """Arrivals whose port of entry lies in another state than the destination state.
+
+    Per (port, port state, destination state) with the two states different:
+    arrivals. Ports are counted on the fact first; the port list (bounded by
+    the port dictionary) gives each port's state; foreign ports and ports
+    without a state are left out.
+    """
+    counts = (fact.where(F.col("us_state_code").isNotNull())
+              .groupBy("us_airport_code", "us_state_code").agg(_count().alias("arrivals")))
+    states = bounded_broadcast(ports.where(F.col("state").isNotNull()).select(
+        F.col("code").alias("__code"), F.col("state").alias("port_state")))
+    joined = counts.join(states, counts["us_airport_code"] == states["__code"])
+    return (joined.where(F.col("port_state") != F.col("us_state_code"))
+            .select("us_airport_code", "port_state",
+                    F.col("us_state_code").alias("destination_state"), "arrivals"))
+
+
 # ---------------------------------------------------------------- jobs
 
 # Country name the city-temperature source uses for the destination country.
@@ -304,6 +339,17 @@ def run_arrivals_temperature_correlation(spark: SparkSession, data_dir: str) ->
     return temperature_correlation(run_arrivals_by_destination_temperature(spark, data_dir))
 
 
+def run_arrivals_by_visa_mode_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starforge.plans.dictionaries import build_dim_visa_mode
+
+    modes = build_dim_visa_mode(Inputs(spark, data_dir).visa_modes)
+    return arrivals_by_visa_mode_and_month(fact_frame(spark, data_dir), modes)
+
+
+def run_port_state_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return port_state_mismatch(fact_frame(spark, data_dir), Inputs(spark, data_dir).port_codes)
+
+
 def run_city_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_mean_temperature(Inputs(spark, data_dir).city_temperatures)
 

@@ -73,6 +73,8 @@ JOBS = {
     "label_dictionaries": labels.run_label_dictionaries,
     "dictionary_label_drift": labels.run_dictionary_label_drift,
     "export_star_to_warehouse": warehouse.run_export_star_to_warehouse,
+    "arrivals_by_visa_mode_and_month": analyses.run_arrivals_by_visa_mode_and_month,
+    "port_state_mismatch": analyses.run_port_state_mismatch,
 }
 
 # Jobs compared on the rows with nulls, repeats and repeated keys as well.
