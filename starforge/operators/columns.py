@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ByteType, DataType, DoubleType, FloatType, IntegerType, LongType, ShortType,
+    DataType, DoubleType, IntegerType, LongType, ShortType,
 )
 
 from starforge.functions.numbers import is_missing

@@ -24,7 +24,6 @@ from starforge.plans.arrivals import build_dim_date, build_fact, model_inputs, r
 from starforge.plans.star import dimension_frames, read_star
 from starforge.schemas import STAR, STAR_TABLES
 from starforge.session import run_folder
-from starforge.sources.readers import token_of_period
 from starforge.sources.sinks import write_parquet, write_tables
 
 
@@ -93,5 +92,3 @@ def run_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         refresh_month(spark, data_dir, warehouse, year, month)
     return read_fact(spark, f"{warehouse}/fact_immigration")
 
-
-__all__ = ["refresh_month", "report_months", "run_monthly_refresh", "token_of_period"]
