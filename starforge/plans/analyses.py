@@ -187,7 +187,7 @@ def arrivals_by_destination_temperature(
     port_cities = ports.select(F.col("code").alias("__code"), port_city(F.col("port")).alias("__city"))
     temps = city_temperatures_of_country(city_temps, country)
     located = bounded_broadcast(
-        port_cities.join(temps, port_cities["__city"] == temps["city_key"]))
+        port_cities.join(temps, port_cities["__city"] == temps["city_key"]), materialize=True)
     joined = counts.join(located, counts["us_airport_code"] == located["__code"])
     return joined.select("us_airport_code", "arrivals", "avg_temp_cels")
 

@@ -37,15 +37,16 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def bounded_broadcast(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = True
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False
 ) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
-    A derived frame (an aggregate, a dimension built from several inputs) is
-    first stored as a reliable checkpoint, so that the proof and the join read
-    the same computed rows instead of computing them twice. Beyond the bound
-    the frame is returned unhinted, so Spark plans a shuffle join (with
-    adaptive skew handling) instead.
+    The proof is a row count. With ``materialize`` the frame is first stored
+    in the shared folder, so that the proof and the join read the same
+    computed rows: worth it for a side derived from inputs that grow with the
+    data, not for one built from small tables or already-stored rows. Beyond
+    the bound the frame is returned unhinted, so Spark plans a shuffle join
+    (with adaptive skew handling) instead.
     """
     if materialize:
         df = checkpointed(df)
@@ -54,7 +55,34 @@ def bounded_broadcast(
     return df
 
 
+def bounded_broadcasts(
+    frames: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS, max_parallel: int = 1,
+    materialize: bool = False,
+) -> dict[str, DataFrame]:
+    """``bounded_broadcast`` for several independent frames.
+
+    The proofs are small jobs whose cost is mostly on the driver, so by default
+    they run one after the other; ``max_parallel`` submits several at once.
+    """
+    if max_parallel <= 1:
+        return {k: bounded_broadcast(df, max_rows, materialize) for k, df in frames.items()}
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = {k: pool.submit(bounded_broadcast, df, max_rows, materialize)
+                   for k, df in frames.items()}
+        return {k: f.result() for k, f in futures.items()}
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage: store the rows as Parquet in a new folder under the shared
+    folder and continue from the stored copy.
+
+    The rows are computed once (an eager ``Dataset.checkpoint`` computes them
+    twice unless persisted), survive the loss of any executor, and later
+    counts or scans read compact columnar files.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
