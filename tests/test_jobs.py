@@ -116,3 +116,39 @@ def test_sources_round_trip_and_errors(spark, tmp_path):
     assert period_of_token("apr16") == (2016, 4)
     with pytest.raises(ValueError):
         period_of_token("abc16")
+
+
+def test_volume_forecast_matches_least_squares(spark, mid_dir):
+    fact = fact_frame(spark, mid_dir)
+    got = {r["us_airport_code"]: r for r in models.arrival_volume_forecast(fact).collect()}
+    monthly = {}
+    for r in fact.groupBy("us_airport_code", "report_year", "report_month").count().collect():
+        monthly.setdefault(r[0], []).append((r[1] * 12 + r[2] - 1, r[3]))
+    last = max(m for pts in monthly.values() for m, _ in pts)
+    assert got.keys() == monthly.keys()
+    for port, pts in monthly.items():
+        row = got[port]
+        assert (row["forecast_year"], row["forecast_month"]) == ((last + 1) // 12, (last + 1) % 12 + 1)
+        xs, ys = np.array([p[0] for p in pts], float), np.array([p[1] for p in pts], float)
+        if len(pts) >= 2 and xs.std() > 0:
+            slope, icpt = np.polyfit(xs, ys, 1)
+            want = max(0.0, icpt + slope * (last + 1))
+        else:
+            want = max(0.0, ys.mean())
+        assert row["forecast_arrivals"] == pytest.approx(want, rel=1e-6, abs=1e-6)
+        assert row["months_used"] == len(pts)
+
+
+def test_overstay_model_scores_held_out_rows(spark, mid_dir):
+    fact = fact_frame(spark, mid_dir)
+    out = models.overstay_risk_model(fact).collect()
+    held = fact.where(F.col("departure_date").isNotNull() & F.col("allowed_stay_date").isNotNull()
+                      & (F.pmod("id", F.lit(5)) == 0)).count()
+    assert len(out) == held
+    probs = np.array([r["overstay_probability"] for r in out])
+    labels = np.array([r["overstayed"] for r in out])
+    assert ((probs >= 0) & (probs <= 1)).all()
+    if 0 < labels.sum() < len(labels):
+        pos, neg = probs[labels], probs[~labels]
+        auc = (pos[:, None] > neg[None, :]).mean() + 0.5 * (pos[:, None] == neg[None, :]).mean()
+        assert auc > 0.5
