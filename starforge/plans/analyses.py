@@ -82,7 +82,8 @@ def arrivals_by_port_and_day(fact: DataFrame) -> DataFrame:
 
 def late_forms_by_month(fact: DataFrame) -> DataFrame:
     """Share of forms per report month whose arrival lies before that month."""
-    month_start = F.make_date("report_year", "report_month", F.lit(1))
+    valid = F.col("report_month").between(1, 12) & F.col("report_year").between(1, 9999)
+    month_start = F.when(valid, F.make_date("report_year", "report_month", F.lit(1)))
     return (fact.groupBy("report_year", "report_month")
             .agg(_count().alias("forms"),
                  F.count_if(F.col("arrival_date") < month_start).alias("late"))

@@ -51,3 +51,13 @@ def test_percent_and_rounding(spark):
     assert got == [40.0, None, None]
     r = spark.range(1).select(round_to_decimal(F.lit(47.245)), round_to_decimal(F.lit(1234.5)))
     assert tuple(r.first()) == (Decimal("47.25"), None)
+
+
+def test_late_forms_tolerate_impossible_months(spark):
+    from starforge.plans.analyses import late_forms_by_month
+
+    df = spark.createDataFrame([(2016, 4, dt.date(2016, 3, 30)), (2016, 13, dt.date(2016, 3, 30)),
+                                (None, 4, None)],
+                               "report_year smallint, report_month smallint, arrival_date date")
+    got = {(r[0], r[1]): (r["forms"], r["late"]) for r in late_forms_by_month(df).collect()}
+    assert got == {(2016, 4): (1, 1), (2016, 13): (1, 0), (None, 4): (1, 0)}
