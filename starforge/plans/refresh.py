@@ -41,13 +41,20 @@ def refresh_month(
     year: int,
     month: int,
     suite: list[Check] | None = None,
+    raw: DataFrame | None = None,
 ) -> DataFrame:
-    """Run the monthly refresh for one report month; return the check report."""
+    """Run the monthly refresh for one report month; return the check report.
+
+    ``raw`` may hold the month's delivered forms (for example read from the
+    month's own file); by default the arrival forms of ``data_dir`` are read
+    and only the requested report month is kept. Rows of other months are
+    never written by this run.
+    """
     write_tables({f"{warehouse}/{table}": df
                   for table, df in dimension_frames(spark, data_dir).items()})
 
-    raw, bindings = model_inputs(spark, data_dir)
-    month_raw = raw.where((F.col("i94yr") == F.lit(float(year)))
+    all_raw, bindings = model_inputs(spark, data_dir)
+    month_raw = (all_raw if raw is None else raw).where((F.col("i94yr") == F.lit(float(year)))
                           & (F.col("i94mon") == F.lit(float(month))))
     fact = build_fact(month_raw, bindings).where(
         (F.col("report_year") == year) & (F.col("report_month") == month))

@@ -86,6 +86,12 @@ def token_of_period(year: int, month: int) -> str:
     return f"{MONTH_TOKENS[month - 1]}{year % 100:02d}"
 
 
+def month_input_path(template: str, year: int, month: int) -> str:
+    """The raw file of one report month from a path template with ``{token}``,
+    such as ``/raw/i94_{token}_sub.sas7bdat`` -> ``/raw/i94_apr16_sub.sas7bdat``."""
+    return template.format(token=token_of_period(year, month))
+
+
 def select_period(
     raw: DataFrame, token: str, year_col: str = "i94yr", month_col: str = "i94mon"
 ) -> DataFrame:
