@@ -1,8 +1,8 @@
 """Command-line entry for spark-submit: the monthly refresh and full star builds.
 
-    spark-submit -m starforge refresh --data /feed --warehouse /star --month apr16
-    spark-submit -m starforge star --data /feed --warehouse /star
-    spark-submit -m starforge checks --data /feed --suite checks.json
+    spark-submit --py-files starforge.zip starforge/__main__.py refresh --data /feed --warehouse /star --month apr16
+    spark-submit --py-files starforge.zip starforge/__main__.py star --data /feed --warehouse /star
+    spark-submit --py-files starforge.zip starforge/__main__.py checks --data /feed --suite checks.json
 
 ``spark.checkpoint.dir`` must name storage shared by all executors.
 """
