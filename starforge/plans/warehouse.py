@@ -31,18 +31,29 @@ def new_database_name(prefix: str = "starforge") -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def _month_facts(fact: DataFrame, month: tuple[int, int] | None) -> DataFrame:
+    if month is None:
+        return fact
+    year, m = month
+    return fact.where((F.col("report_year") == year) & (F.col("report_month") == m))
+
+
 def export_to_catalog(
     spark: SparkSession, tables: Mapping[str, DataFrame], database: str, location: str,
-    create: bool = True,
+    create: bool = True, month: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Load the star into catalog tables; return (table_name, mode, rows) after the load."""
+    """Load the star into catalog tables; return (table_name, mode, rows) after the load.
+
+    Dimensions are replaced; facts are appended, only those of report
+    ``month`` (year, month) when given.
+    """
     if create:
         create_star_schema(spark, database, location)
     report = []
     for table in STAR_TABLES:
         target = qualified(database, table)
         if table == "fact_immigration":
-            load_append(spark, tables[table], target)
+            load_append(spark, _month_facts(tables[table], month), target)
             mode = "append"
         else:
             load_replace(spark, tables[table], target)
@@ -72,13 +83,16 @@ def load_dictionary_table(
 
 def export_to_jdbc(
     tables: Mapping[str, DataFrame], url: str, properties: Mapping[str, str] | None = None,
-    schema: str | None = None,
+    schema: str | None = None, month: tuple[int, int] | None = None,
 ) -> None:
-    """Truncate and reload the dimensions, then append the facts, over JDBC."""
+    """Truncate and reload the dimensions, then append the facts (of ``month``
+    when given), over JDBC. The target tables must exist with their DDL."""
     for table in STAR_TABLES:
         name = f"{schema}.{table}" if schema else table
-        mode = "append" if table == "fact_immigration" else "overwrite"
-        load_jdbc(tables[table], url, name, mode, properties)
+        if table == "fact_immigration":
+            load_jdbc(_month_facts(tables[table], month), url, name, "append", properties)
+        else:
+            load_jdbc(tables[table], url, name, "overwrite", properties)
 
 
 def run_export_star_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
