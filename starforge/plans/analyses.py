@@ -264,6 +264,26 @@ def port_state_mismatch(fact: DataFrame, ports: DataFrame) -> DataFrame:
                     F.col("us_state_code").alias("destination_state"), "arrivals"))
 
 
+def airport_elevation_profile(dim_us_airport: DataFrame) -> DataFrame:
+    """Per state and airport type: airports, how many give an elevation, and the
+    lowest, highest and mean elevation (feet) among those."""
+    return dim_us_airport.groupBy("us_state_code", "type").agg(
+        _count().alias("airports"),
+        F.count("elevation_ft").alias("with_elevation"),
+        F.min("elevation_ft").alias("min_elevation_ft"),
+        F.max("elevation_ft").alias("max_elevation_ft"),
+        F.avg("elevation_ft").alias("mean_elevation_ft"))
+
+
+def arrivals_by_airline_and_port(fact: DataFrame) -> DataFrame:
+    """Arrivals per port and airline (non-NULL) with the airline's share of the
+    port's airline arrivals: carrier concentration at each port of entry."""
+    counts = (fact.where(F.col("airline_code").isNotNull())
+              .groupBy("us_airport_code", "airline_code").agg(_count().alias("arrivals")))
+    port_total = F.sum("arrivals").over(Window.partitionBy("us_airport_code"))
+    return counts.withColumn("share_pct", F.col("arrivals") / port_total * F.lit(100.0))
+
+
 # ---------------------------------------------------------------- jobs
 
 # Country name the city-temperature source uses for the destination country.
@@ -351,6 +371,16 @@ def run_port_state_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return port_state_mismatch(fact_frame(spark, data_dir), Inputs(spark, data_dir).port_codes)
 
 
+def run_airport_elevation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starforge.plans.airports import run_clean_airports
+
+    return airport_elevation_profile(run_clean_airports(spark, data_dir))
+
+
+def run_arrivals_by_airline_and_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals_by_airline_and_port(fact_frame(spark, data_dir))
+
+
 def run_city_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_mean_temperature(Inputs(spark, data_dir).city_temperatures)
 

@@ -75,6 +75,8 @@ JOBS = {
     "export_star_to_warehouse": warehouse.run_export_star_to_warehouse,
     "arrivals_by_visa_mode_and_month": analyses.run_arrivals_by_visa_mode_and_month,
     "port_state_mismatch": analyses.run_port_state_mismatch,
+    "airport_elevation_profile": analyses.run_airport_elevation_profile,
+    "arrivals_by_airline_and_port": analyses.run_arrivals_by_airline_and_port,
 }
 
 # Jobs compared on the rows with nulls, repeats and repeated keys as well.
