@@ -152,3 +152,13 @@ def test_overstay_model_scores_held_out_rows(spark, mid_dir):
         pos, neg = probs[labels], probs[~labels]
         auc = (pos[:, None] > neg[None, :]).mean() + 0.5 * (pos[:, None] == neg[None, :]).mean()
         assert auc > 0.5
+
+
+def test_header_byte_order_mark_and_case(spark, tmp_path):
+    from starforge.schemas import ddl_schema
+
+    path = tmp_path / "bom.csv"
+    path.write_bytes("﻿CICID,Gender\n1.0,F\n2.0,\n".encode("utf-8"))
+    df = read_csv(spark, str(path), ddl_schema("cicid double, gender string"))
+    assert df.columns == ["cicid", "gender"]
+    assert sorted(map(tuple, df.collect()), key=str) == [(1.0, "F"), (2.0, None)]
