@@ -17,7 +17,7 @@ from starforge.functions import (
     parse_ymd,
     whole_number,
 )
-from starforge.operators.validate import dictionary_filter, inline_key_sets
+from starforge.operators.validate import KeySet, dictionary_filter, inline_key_sets
 from starforge.schemas import RAW_ARRIVALS, STAR
 from starforge.session import run_folder
 from starforge.sources.readers import dictionary_registry
@@ -59,7 +59,7 @@ def type_arrivals(raw: DataFrame) -> DataFrame:
     )
 
 
-def arrival_bindings(inputs: Inputs, validate_ports: bool = False) -> dict[str, DataFrame]:
+def arrival_bindings(inputs: Inputs, validate_ports: bool = False) -> dict[str, KeySet]:
     """Keys of the six arrival rules (plus ports when asked), gathered by one
     bounded job so every rule is an IN test."""
     tables = {t: inputs.table(t) for t in
@@ -72,7 +72,7 @@ def arrival_bindings(inputs: Inputs, validate_ports: bool = False) -> dict[str,
 
 
 def clean_arrivals(
-    raw: DataFrame, bindings: Mapping[str, DataFrame], validate_ports: bool = False
+    raw: DataFrame, bindings: Mapping[str, KeySet], validate_ports: bool = False
 ) -> DataFrame:
     """Typed arrival forms that pass every dictionary rule; repeats are kept."""
     order = ARRIVAL_RULES + (["us_airport_code"] if validate_ports else [])
@@ -84,7 +84,7 @@ def with_stay_days(clean: DataFrame) -> DataFrame:
     return clean.withColumn("stay_days", days_between("allowed_stay_date", "arrival_date"))
 
 
-def build_fact(raw: DataFrame, bindings: Mapping[str, DataFrame]) -> DataFrame:
+def build_fact(raw: DataFrame, bindings: Mapping[str, KeySet]) -> DataFrame:
     """The fact table: clean, validated forms plus ``stay_days``; nothing de-duplicated."""
     return with_stay_days(clean_arrivals(raw, bindings))
 
@@ -101,7 +101,7 @@ def build_dim_date(fact: DataFrame) -> DataFrame:
     return dates.select("date", *[v.alias(k) for k, v in calendar_parts("date").items()])
 
 
-def clean_arrivals_wide(raw: DataFrame, bindings: Mapping[str, DataFrame]) -> DataFrame:
+def clean_arrivals_wide(raw: DataFrame, bindings: Mapping[str, KeySet]) -> DataFrame:
     """The exploratory variant of arrival cleaning.
 
     Drops the sparse side fields, keeps raw names, keeps numeric codes numeric,
@@ -180,7 +180,7 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 def transform_arrivals(
     spark: SparkSession,
     raw: DataFrame,
-    bindings: Mapping[str, DataFrame],
+    bindings: Mapping[str, KeySet],
     fact_path: str,
     date_path: str,
 ) -> DataFrame:
@@ -193,7 +193,7 @@ def transform_arrivals(
     return fact
 
 
-def model_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+def model_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, KeySet]]:
     inputs = Inputs(spark, data_dir)
     raw = read_raw_arrivals(spark, table_path(data_dir, "arrival_records"))
     return raw, arrival_bindings(inputs)

@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starforge.operators.validate import KeySet
 from starforge.plans.analyses import arrivals_by_port_and_day
 from starforge.plans.arrivals import build_fact
 from starforge.schemas import RAW_ARRIVALS, STAR
@@ -35,7 +36,7 @@ def _run(query: StreamingQuery) -> None:
 def ingest_to_fact(
     spark: SparkSession,
     landing: str,
-    bindings: Mapping[str, DataFrame],
+    bindings: Mapping[str, KeySet],
     fact_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
@@ -63,7 +64,7 @@ def read_stream_fact(spark: SparkSession, fact_path: str) -> DataFrame:
 def maintain_port_daily_counts(
     spark: SparkSession,
     landing: str,
-    bindings: Mapping[str, DataFrame],
+    bindings: Mapping[str, KeySet],
     table_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
