@@ -124,5 +124,5 @@ def dictionary_registry(
     out = {}
     for column, (table, key, type_name) in bindings.items():
         keys = dictionary_keys(tables[table], key)
-        out[column] = keys.select(F.col("key").cast(type_name).alias("key"))
+        out[column] = keys.select(F.col("key").try_cast(type_name).alias("key"))
     return out

@@ -190,3 +190,15 @@ def test_load_dictionary_table_replaces_and_keeps_schema(spark, tmp_path):
     rows = sorted(tuple(r) for r in spark.table(target).collect())
     assert rows == [(1, "Business"), (2, "Pleasure"), (3, "Student")]
     assert spark.table(target).schema.simpleString() == "struct<id:smallint,name:string>"
+
+
+def test_inline_keys_survive_quotes_backslashes_and_accents(spark):
+    # Made-up codes for the test, chosen to stress SQL literal escaping.
+    odd = ["O'HARE", "back\\slash", "CÔTE", "semi;colon", "100%", ""]
+    df = spark.createDataFrame([(k,) for k in odd + ["other", None]], "s string")
+    keys = dictionary_keys(spark.createDataFrame([(k,) for k in odd], "code string"), "code")
+    got = sorted(r[0] for r in dictionary_filter(df, {"s": keys}).collect())
+    assert got == sorted(odd)
+    nums = spark.createDataFrame([(1,), (2,), (None,)], "n smallint")
+    num_keys = spark.createDataFrame([(2,), (70000,)], "key bigint")
+    assert [r[0] for r in dictionary_filter(nums, {"n": num_keys}).collect()] == [2]
