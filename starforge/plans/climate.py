@@ -44,23 +44,30 @@ def kmeans_profiles(
     countries by name (code-point order).
 
     The points stay distributed; only the ``k`` centres (12 numbers each) pass
-    through the driver between iterations. Iteration stops when no assignment
-    changes. A centre that loses all its points keeps its place.
+    through the driver. Each iteration is one aggregate: it assigns every point
+    to its nearest centre, averages the clusters, and counts the points whose
+    assignment differs from the one under the previous centres. Iteration stops
+    when none does. A centre that loses all its points keeps its place.
     """
     cols = [f"m{m}" for m in MONTHS]
     points = checkpointed(points)
     seeds = points.orderBy("country").limit(k).collect()
     centers = [[float(r[c]) for c in cols] for r in seeds]
+    previous: list[list[float]] | None = None
     for _ in range(max_iterations):
-        assigned = points.withColumn("cluster", _assign(centers))
-        means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
+        current = _assign(centers)
+        before = _assign(previous) if previous is not None else F.lit(-1)
+        groups = (points.groupBy(current.alias("cluster"))
+                  .agg(*[F.avg(c).alias(c) for c in cols],
+                       F.count_if(current != before).alias("__moved"))
+                  .collect())
+        moved = sum(r["__moved"] for r in groups)
+        if previous is not None and moved == 0:
+            break
         new_centers = [list(c) for c in centers]
-        for r in means:
+        for r in groups:
             new_centers[r["cluster"]] = [float(r[c]) for c in cols]
-        changed = points.where(_assign(centers) != _assign(new_centers)).limit(1).count()
-        centers = new_centers
-        if changed == 0:
-            break
+        previous, centers = centers, new_centers
     return points.withColumn("cluster", _assign(centers)), centers
 
 
