@@ -193,10 +193,15 @@ def transform_arrivals(
     return fact
 
 
-def model_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, KeySet]]:
-    inputs = Inputs(spark, data_dir)
+def model_inputs(
+    spark: SparkSession, data_dir: str, bindings: Mapping[str, KeySet] | None = None
+) -> tuple[DataFrame, dict[str, KeySet]]:
+    """The raw forms of a data folder and the dictionary keys that validate them
+    (gathered now unless given)."""
     raw = read_raw_arrivals(spark, table_path(data_dir, "arrival_records"))
-    return raw, arrival_bindings(inputs)
+    if bindings is not None:
+        return raw, dict(bindings)
+    return raw, arrival_bindings(Inputs(spark, data_dir))
 
 
 def run_arrivals_fact(spark: SparkSession, data_dir: str) -> DataFrame:

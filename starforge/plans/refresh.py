@@ -15,11 +15,14 @@ Every step is safe to repeat, so a run that stops midway can be restarted:
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starforge.operators.quality import Check, default_suite, require_passed, run_checks
+from starforge.operators.validate import KeySet
 from starforge.plans.arrivals import build_dim_date, build_fact, model_inputs, read_fact
 from starforge.plans.star import dimension_frames, read_star
 from starforge.schemas import STAR, STAR_TABLES
@@ -42,21 +45,23 @@ def refresh_month(
     month: int,
     suite: list[Check] | None = None,
     raw: DataFrame | None = None,
+    bindings: Mapping[str, KeySet] | None = None,
 ) -> DataFrame:
     """Run the monthly refresh for one report month; return the check report.
 
     ``raw`` may hold the month's delivered forms (for example read from the
     month's own file); by default the arrival forms of ``data_dir`` are read
     and only the requested report month is kept. Rows of other months are
-    never written by this run.
+    never written by this run. ``bindings`` may carry dictionary keys gathered
+    earlier in the same application.
     """
     write_tables({f"{warehouse}/{table}": df
                   for table, df in dimension_frames(spark, data_dir).items()})
 
-    all_raw, bindings = model_inputs(spark, data_dir)
+    all_raw, keys = model_inputs(spark, data_dir, bindings)
     month_raw = (all_raw if raw is None else raw).where((F.col("i94yr") == F.lit(float(year)))
                           & (F.col("i94mon") == F.lit(float(month))))
-    fact = build_fact(month_raw, bindings).where(
+    fact = build_fact(month_raw, keys).where(
         (F.col("report_year") == year) & (F.col("report_month") == month))
     fact_path = f"{warehouse}/fact_immigration"
     (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -93,9 +98,9 @@ def report_months(raw: DataFrame) -> list[tuple[int, int]]:
 def run_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh every report month in order, then the first month again; return the fact."""
     warehouse = run_folder(spark, "refresh")
-    raw, _ = model_inputs(spark, data_dir)
+    raw, bindings = model_inputs(spark, data_dir)
     months = report_months(raw)
     for year, month in months + months[:1]:
-        refresh_month(spark, data_dir, warehouse, year, month)
+        refresh_month(spark, data_dir, warehouse, year, month, bindings=bindings)
     return read_fact(spark, f"{warehouse}/fact_immigration")
 
