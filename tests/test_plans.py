@@ -47,3 +47,14 @@ def test_validation_is_pushed_to_the_scan_and_columns_pruned(spark, small_dir):
     read = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert read and all(line.count(":") <= 9 for line in read)
     assert "BroadcastExchange" not in text and "SortMergeJoin" not in text
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, small_dir):
+    from starforge.plans import records
+
+    port_days = plan_text(analyses.run_arrivals_by_port_and_day(spark, small_dir))
+    latest = plan_text(records.run_latest_arrival_version(spark, small_dir))
+    repeats = plan_text(records.run_repeated_arrival_records(spark, small_dir))
+    assert "partial_count" in port_days
+    assert "partial_min" in latest
+    assert "partial_count" in repeats
