@@ -19,12 +19,30 @@ from starforge.schemas import RAW_ARRIVALS
 Decoder = Callable[[str], Iterator[pd.DataFrame]]
 
 
+def _format_of(path: str, fmt: str | None) -> str:
+    if fmt:
+        return fmt
+    return "xport" if path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
+
+
 def pandas_sas_chunks(path: str, chunk_rows: int = 100_000, fmt: str | None = None) -> Iterator[pd.DataFrame]:
-    """Decode one file in chunks with pandas (``sas7bdat`` or ``xport``)."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    reader = pd.read_sas(local, format=fmt, chunksize=chunk_rows, encoding="latin-1")
-    with reader:
-        yield from reader
+    """Decode one file in chunks with pandas (``sas7bdat`` or ``xport``).
+
+    Local paths are opened directly; any other file system the cluster uses
+    (HDFS, object stores) is opened as a stream through ``pyarrow.fs``.
+    """
+    fmt = _format_of(path, fmt)
+    if path.startswith("file:") or "://" not in path:
+        local = path[len("file:"):] if path.startswith("file:") else path
+        with pd.read_sas(local, format=fmt, chunksize=chunk_rows, encoding="latin-1") as reader:
+            yield from reader
+        return
+    from pyarrow import fs
+
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    with filesystem.open_input_file(inner) as stream:
+        with pd.read_sas(stream, format=fmt, chunksize=chunk_rows, encoding="latin-1") as reader:
+            yield from reader
 
 
 def _conform(chunk: pd.DataFrame, schema: StructType) -> pd.DataFrame:
