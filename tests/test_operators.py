@@ -202,3 +202,37 @@ def test_inline_keys_survive_quotes_backslashes_and_accents(spark):
     nums = spark.createDataFrame([(1,), (2,), (None,)], "n smallint")
     num_keys = spark.createDataFrame([(2,), (70000,)], "key bigint")
     assert [r[0] for r in dictionary_filter(nums, {"n": num_keys}).collect()] == [2]
+
+
+def test_small_column_and_row_operators(spark):
+    from starforge.functions import apply_to_columns, upper_key
+    from starforge.operators.columns import (
+        bulk_cast, predicate_filter, require_not_null, select_by_suffix, select_mapped,
+        select_mapped_cast,
+    )
+    from starforge.operators.dedupe import grouped_mean, pivot_measures, union_distinct
+
+    df = spark.createDataFrame(
+        [("a", "1.5", "x", None), ("b", "bad", None, "2016-01-01"), ("a", None, "y", "")],
+        "k string, n string, t string, arrival_date string")
+    assert select_by_suffix(df, "_date") == ["arrival_date"]
+    assert select_mapped(df, {"t": "text", "k": "key"}).columns == ["text", "key"]
+    typed = select_mapped_cast(df, {"n": ("num", "double"), "k": ("key", "string")})
+    assert sorted((r[0] is None, r[0] or 0) for r in typed.select("num").collect()) == [
+        (False, 1.5), (True, 0), (True, 0)]
+    assert [f.dataType.simpleString() for f in bulk_cast(df, ["n"], "int").schema.fields][1] == "int"
+    assert require_not_null(df, ["t"]).count() == 2
+    assert predicate_filter(df, F.col("k") == "a", F.col("t").isNotNull()).count() == 2
+    upper = apply_to_columns(df, ["k", "t"], upper_key)
+    assert sorted((r["k"], r["t"] or "") for r in upper.collect()) == [("A", "X"), ("A", "Y"), ("B", "")]
+    twice = union_distinct([df, df, df.limit(1)])
+    assert twice.count() == 3
+    nums = spark.createDataFrame([("a", 1.0), ("a", None), ("b", None), ("a", 3.0)], "k string, v double")
+    assert {r[0]: r[1] for r in grouped_mean(nums, ["k"], "v", "m").collect()} == {"a": 2.0, "b": None}
+    races = spark.createDataFrame([("c1", "Asian", 5), ("c1", "Asian", 2), ("c1", "Other", 9),
+                                   ("c2", "White", 1)], "city string, race string, n long")
+    piv = {r["city"]: (r["asian_count"], r["white_count"], r["indian_count"]) for r in pivot_measures(
+        races, ["city"], "race",
+        {"Asian": "asian", "White": "white", "American Indian and Alaska Native": "indian"},
+        {"n": "count"}).collect()}
+    assert piv == {"c1": (7, None, None), "c2": (None, 1, None)}
