@@ -54,7 +54,9 @@ def inline_key_sets(
     union = tagged[0]
     for t in tagged[1:]:
         union = union.unionAll(t)
-    rows = union.limit(max_keys + 1).collect()
+    # One task reads the small dictionaries and stops after max_keys + 1 rows;
+    # a plain limit would scan partitions in growing rounds, one job each.
+    rows = union.coalesce(1).limit(max_keys + 1).collect()
     if len(rows) > max_keys:
         return out
     for c, frame in frames.items():
