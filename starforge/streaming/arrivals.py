@@ -3,7 +3,7 @@
 Each job reads the landing folder as a file stream under the declared raw
 schema and keeps its progress (and, where needed, its state) in a checkpoint
 folder, so a stopped job resumes where it left off without losing or repeating
-a form. Dictionaries are static tables joined to every micro-batch by
+a form. Jobs either drain what has landed and stop, or run on an interval. Dictionaries are static tables joined to every micro-batch by
 broadcast.
 """
 
@@ -27,10 +27,18 @@ def arrival_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
-def _run(query: StreamingQuery) -> None:
+def _start(writer, every: str | None) -> StreamingQuery | None:
+    """Start the query. Without ``every`` it processes everything that has
+    landed and stops (returning None once done); with ``every`` (such as
+    ``"1 minute"``) it keeps running on that interval and the running query is
+    returned to the caller."""
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return None
 
 
 def ingest_to_fact(
@@ -40,19 +48,20 @@ def ingest_to_fact(
     fact_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> None:
-    """Clean, validate and append every new form to the fact folder, then stop.
+    every: str | None = None,
+) -> StreamingQuery | None:
+    """Clean, validate and append every new form to the fact folder.
 
     The file sink commits each micro-batch atomically with the checkpoint, so
     after a restart every form is in the fact exactly once; repeated forms in
     the input stay repeated, as in the batch build.
     """
     fact = build_fact(arrival_stream(spark, landing, max_files_per_trigger), bindings)
-    query = (fact.writeStream.format("parquet")
-             .partitionBy("report_year", "report_month")
-             .option("path", fact_path).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
-    _run(query)
+    writer = (fact.writeStream.format("parquet")
+              .partitionBy("report_year", "report_month")
+              .option("path", fact_path).option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    return _start(writer, every)
 
 
 def read_stream_fact(spark: SparkSession, fact_path: str) -> DataFrame:
@@ -68,7 +77,8 @@ def maintain_port_daily_counts(
     table_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery | None:
     """Keep daily arrivals per port up to date; counts survive restarts in the state store.
 
     No watermark is set: a late form still counts on its arrival day, so no
@@ -81,9 +91,9 @@ def maintain_port_daily_counts(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table_path)
 
-    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, every)
 
 
 def dedupe_stream(
@@ -92,14 +102,15 @@ def dedupe_stream(
     out_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery | None:
     """Pass on each distinct raw form once; rows seen before are remembered in state.
 
     Whole-row identity is the key (NULL equals NULL, NaN equals NaN), so later
     corrections with other values are distinct and all pass.
     """
     raw = arrival_stream(spark, landing, max_files_per_trigger)
-    query = (raw.dropDuplicates().writeStream.format("parquet")
-             .option("path", out_path).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
-    _run(query)
+    writer = (raw.dropDuplicates().writeStream.format("parquet")
+              .option("path", out_path).option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    return _start(writer, every)

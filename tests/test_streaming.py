@@ -61,3 +61,15 @@ def test_dedupe_stream_remembers_rows_across_restarts(spark, tmp_path):
     got = spark.read.schema(RAW_ARRIVALS).parquet(out)
     assert got.count() == 2
     assert got.where(F.col("depdate").isNull()).count() == 1
+
+
+def test_interval_trigger_returns_a_running_query(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame([_form(7, 101.0, "SA")], RAW_ARRIVALS).write.parquet(landing)
+    query = dedupe_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "ckpt"),
+                          every="1 second")
+    try:
+        query.processAllAvailable()
+        assert spark.read.schema(RAW_ARRIVALS).parquet(str(tmp_path / "out")).count() == 1
+    finally:
+        query.stop()
