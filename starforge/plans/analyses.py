@@ -15,7 +15,7 @@ from starforge.functions import calendar_parts
 from starforge.plans.arrivals import fact_frame
 from starforge.plans.countries import country_frame
 from starforge.plans.demographics import build_dim_us_state, clean_demographics
-from starforge.session import bounded_broadcast
+from starforge.session import bounded_broadcast, checkpointed
 from starforge.sources.tables import Inputs
 
 
@@ -126,10 +126,11 @@ def arrivals_month_over_month(fact: DataFrame) -> DataFrame:
 
     The previous month's count comes from a join of the aggregate to itself
     shifted by one month: 0 when the state had no forms then, NULL when the
-    fact has no forms at all in that month.
+    fact has no forms at all in that month. The aggregate (one row per state
+    and month) is staged once, so the fact is scanned once.
     """
-    counts = fact.groupBy("us_state_code", "report_year", "report_month").agg(
-        _count().alias("arrivals"))
+    counts = checkpointed(fact.groupBy("us_state_code", "report_year", "report_month").agg(
+        _count().alias("arrivals")))
     month_index = F.col("report_year").cast("int") * 12 + F.col("report_month").cast("int") - 1
     indexed = counts.withColumn("__m", month_index)
     months = indexed.select(F.col("__m").alias("__pm")).distinct()

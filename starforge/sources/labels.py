@@ -75,25 +75,34 @@ LABEL_DICTIONARIES = {
 
 
 def label_drift(entries: DataFrame, dictionaries: dict[str, DataFrame]) -> DataFrame:
-    """Codes only in the label text, only in a dictionary, or named differently."""
-    valid = entries.where(F.col("status") == "valid")
-    frames = []
-    for fmt, (table, key, name) in LABEL_DICTIONARIES.items():
-        side_l = valid.where(F.col("format") == fmt).select(
-            F.col("code").alias("__lc"), F.col("label"))
-        side_d = dictionaries[table].select(F.col(key).cast("string").alias("__dc"),
-                                            F.col(name).alias("name"))
-        joined = side_l.join(side_d, side_l["__lc"] == side_d["__dc"], "full_outer")
-        kind = (F.when(F.col("__dc").isNull(), F.lit("only_label"))
-                .when(F.col("__lc").isNull(), F.lit("only_dictionary"))
-                .when(~F.col("label").eqNullSafe(F.col("name")), F.lit("renamed")))
-        frames.append(joined.select(
-            F.lit(table).alias("dictionary"), F.coalesce("__lc", "__dc").alias("code"),
-            kind.alias("kind"), "label", "name").where(F.col("kind").isNotNull()))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionAll(f)
-    return out
+    """Codes only in the label text, only in a dictionary, or named differently.
+
+    The label entries are extracted once; their valid rows are tagged with the
+    dictionary their format corresponds to, the four dictionaries are stacked
+    as (dictionary, code, name), and one full outer join on (dictionary, code)
+    compares the two sides.
+    """
+    to_table = F.create_map(*[x for fmt, (table, _, _) in LABEL_DICTIONARIES.items()
+                              for x in (F.lit(fmt), F.lit(table))])
+    labelled = (entries.where((F.col("status") == "valid")
+                              & F.col("format").isin(list(LABEL_DICTIONARIES)))
+                .select(to_table[F.col("format")].alias("__ld"), F.col("code").alias("__lc"),
+                        "label"))
+    stacked = None
+    for table, key, name in LABEL_DICTIONARIES.values():
+        side = dictionaries[table].select(F.lit(table).alias("__dd"),
+                                          F.col(key).cast("string").alias("__dc"),
+                                          F.col(name).alias("name"))
+        stacked = side if stacked is None else stacked.unionAll(side)
+    joined = labelled.join(stacked, (labelled["__ld"] == stacked["__dd"])
+                           & (labelled["__lc"] == stacked["__dc"]), "full_outer")
+    kind = (F.when(F.col("__dc").isNull(), F.lit("only_label"))
+            .when(F.col("__lc").isNull(), F.lit("only_dictionary"))
+            .when(~F.col("label").eqNullSafe(F.col("name")), F.lit("renamed")))
+    return (joined.select(F.coalesce("__ld", "__dd").alias("dictionary"),
+                          F.coalesce("__lc", "__dc").alias("code"),
+                          kind.alias("kind"), "label", "name")
+            .where(F.col("kind").isNotNull()))
 
 
 def run_label_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
