@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from starforge.session import bounded_broadcast
 
 def running_max(
     df: DataFrame, order: str, values: Mapping[str, Column], chunk_rows: int = 100_000,
-    inclusive: bool = True,
+    inclusive: bool = True, exclusive: Sequence[str] = (),
 ) -> DataFrame:
     """Add, per row, the maximum of each value over all rows up to it by ``order``.
 
@@ -21,14 +21,21 @@ def running_max(
     maximum, a window over the one-row-per-chunk summary gives each chunk's
     carry-in from the chunks before it, and the two are combined. No window
     holds more than one chunk, so the scan parallelises over chunks. With
-    ``inclusive=False`` each row sees only the rows before it.
+    ``inclusive=False`` each row sees only the rows before it; ``exclusive``
+    names single values that see only earlier rows while the others include
+    the row itself. All values share one window, summary and carry.
     """
     chunk = F.floor(F.col(order) / F.lit(chunk_rows)).cast("bigint")
     staged = df.withColumn("__chunk", chunk).withColumns(
         {f"__v_{name}": expr for name, expr in values.items()})
-    frame = Window.partitionBy("__chunk").orderBy(order)
-    frame = frame.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    local = staged.withColumns({f"__l_{n}": F.max(f"__v_{n}").over(frame) for n in values})
+    ordered = Window.partitionBy("__chunk").orderBy(order)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    before_row = ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+    def frame_of(name: str):
+        return before_row if (not inclusive or name in exclusive) else upto
+
+    local = staged.withColumns({f"__l_{n}": F.max(f"__v_{n}").over(frame_of(n)) for n in values})
     summary = staged.groupBy("__chunk").agg(*[F.max(f"__v_{n}").alias(f"__s_{n}") for n in values])
     before = Window.orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(F.col("__chunk").alias("__c"),

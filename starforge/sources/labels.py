@@ -42,13 +42,11 @@ def label_entries(lines: DataFrame, line_no: str = "line_no", text: str = "line"
         (~is_start & unquoted.contains(";")).alias("__term"),
         F.lower(F.regexp_extract(line, BLOCK_START, 1)).alias("__fmt"),
     )
-    with_block = running_max(staged, "__no", {
+    with_term = running_max(staged, "__no", {
         "__block": F.when(F.col("__start"), F.struct(F.col("__no").alias("no"),
                                                      F.col("__fmt").alias("fmt"))),
-    })
-    with_term = running_max(with_block, "__no", {
         "__last_term": F.when(F.col("__term"), F.col("__no")),
-    }, inclusive=False)
+    }, exclusive=["__last_term"])
     inside = (F.col("__block").isNotNull() & ~F.col("__start")
               & (F.col("__last_term").isNull() | (F.col("__last_term") < F.col("__block.no"))))
     entries = with_term.where(inside & F.col("__line").rlike(ENTRY))

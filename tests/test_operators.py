@@ -122,6 +122,10 @@ def test_running_max_matches_brute_force(spark):
     before = running_max(df, "pos", {"m": F.col("v")}, chunk_rows=37, inclusive=False)
     got_b = {r["pos"]: r["m"] for r in before.collect()}
     assert got_b[1] is None and got_b[2] == rows[0][1]
+    mixed = running_max(df, "pos", {"a": F.col("v"), "b": F.col("v")}, chunk_rows=37,
+                        exclusive=["b"]).collect()
+    for r in mixed:
+        assert r["a"] == got[r["pos"]] and r["b"] == got_b[r["pos"]]
 
 
 def test_rename_positional_checks_length(spark):
