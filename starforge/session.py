@@ -59,22 +59,22 @@ def bounded_broadcast(
 
 
 def bounded_broadcasts(
-    frames: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS, max_parallel: int = 1,
-    materialize: bool = False,
+    frames: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False,
 ) -> dict[str, DataFrame]:
-    """``bounded_broadcast`` for several independent frames.
+    """``bounded_broadcast`` for several independent frames, proven by one job.
 
-    The proofs are small jobs whose cost is mostly on the driver, so by default
-    they run one after the other; ``max_parallel`` submits several at once.
+    The row counts of all frames are unioned into a single small result, so
+    the proofs cost one job rather than one per frame.
     """
-    if max_parallel <= 1:
-        return {k: bounded_broadcast(df, max_rows, materialize) for k, df in frames.items()}
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
-        futures = {k: pool.submit(bounded_broadcast, df, max_rows, materialize)
-                   for k, df in frames.items()}
-        return {k: f.result() for k, f in futures.items()}
+    if not frames:
+        return {}
+    staged = {k: (checkpointed(df) if materialize else df) for k, df in frames.items()}
+    counts = None
+    for key, df in staged.items():
+        c = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(key).alias("k"), "n")
+        counts = c if counts is None else counts.unionAll(c)
+    sizes = {r["k"]: r["n"] for r in counts.collect()}
+    return {k: (F.broadcast(df) if sizes[k] <= max_rows else df) for k, df in staged.items()}
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
