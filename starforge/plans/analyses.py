@@ -285,6 +285,28 @@ def arrivals_by_airline_and_port(fact: DataFrame) -> DataFrame:
     return counts.withColumn("share_pct", F.col("arrivals") / port_total * F.lit(100.0))
 
 
+def departure_gap_by_visa_type(fact: DataFrame) -> DataFrame:
+    """Days between actual departure and the admitted-until date, per visa type.
+
+    Over forms with both dates: forms, mean, lowest and highest gap (positive
+    means leaving after the admitted-until date), and the shares leaving late
+    and more than 30 days early.
+    """
+    gap = F.datediff("departure_date", "allowed_stay_date")
+    both = fact.where(F.col("departure_date").isNotNull()
+                      & F.col("allowed_stay_date").isNotNull()).withColumn("__gap", gap)
+    return (both.groupBy("visa_type_code")
+            .agg(_count().alias("forms"),
+                 F.avg("__gap").alias("mean_gap_days"),
+                 F.min("__gap").alias("min_gap_days"),
+                 F.max("__gap").alias("max_gap_days"),
+                 F.count_if(F.col("__gap") > 0).alias("__late"),
+                 F.count_if(F.col("__gap") < -30).alias("__early"))
+            .select("visa_type_code", "forms", "mean_gap_days", "min_gap_days", "max_gap_days",
+                    (F.col("__late") / F.col("forms") * F.lit(100.0)).alias("late_pct"),
+                    (F.col("__early") / F.col("forms") * F.lit(100.0)).alias("early_30d_pct")))
+
+
 # ---------------------------------------------------------------- jobs
 
 # Country name the city-temperature source uses for the destination country.
@@ -382,6 +404,10 @@ def run_arrivals_by_airline_and_port(spark: SparkSession, data_dir: str) -> Data
     return arrivals_by_airline_and_port(fact_frame(spark, data_dir))
 
 
+def run_departure_gap_by_visa_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return departure_gap_by_visa_type(fact_frame(spark, data_dir))
+
+
 def run_city_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_mean_temperature(Inputs(spark, data_dir).city_temperatures)
 

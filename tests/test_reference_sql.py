@@ -77,6 +77,7 @@ JOBS = {
     "port_state_mismatch": analyses.run_port_state_mismatch,
     "airport_elevation_profile": analyses.run_airport_elevation_profile,
     "arrivals_by_airline_and_port": analyses.run_arrivals_by_airline_and_port,
+    "departure_gap_by_visa_type": analyses.run_departure_gap_by_visa_type,
 }
 
 # Jobs compared on the rows with nulls, repeats and repeated keys as well.
