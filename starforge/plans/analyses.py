@@ -307,6 +307,24 @@ def departure_gap_by_visa_type(fact: DataFrame) -> DataFrame:
                     (F.col("__early") / F.col("forms") * F.lit(100.0)).alias("early_30d_pct")))
 
 
+def stay_length_by_origin_climate(fact: DataFrame, dim_country: DataFrame) -> DataFrame:
+    """Permitted stay per 5-degree temperature band of the residence country and
+    visa mode: forms with a stay, mean and median stay in days.
+
+    The median is exact; its per-group state is one count per distinct stay
+    length, which stays small whatever the number of forms.
+    """
+    stays = fact.where(F.col("stay_days").isNotNull()).select(
+        "residence_country_code", "visa_mode_id", "stay_days")
+    countries = bounded_broadcast(dim_country.select(F.col("code").alias("__code"),
+                                                     "avg_temp_cels"))
+    joined = stays.join(countries, stays["residence_country_code"] == countries["__code"], "left")
+    band = (F.floor(F.col("avg_temp_cels") / F.lit(5.0)) * F.lit(5)).cast("int")
+    return (joined.groupBy(band.alias("temp_band"), "visa_mode_id")
+            .agg(_count().alias("forms"), F.avg("stay_days").alias("mean_stay"),
+                 F.median("stay_days").alias("median_stay")))
+
+
 # ---------------------------------------------------------------- jobs
 
 # Country name the city-temperature source uses for the destination country.
@@ -408,6 +426,10 @@ def run_departure_gap_by_visa_type(spark: SparkSession, data_dir: str) -> DataFr
     return departure_gap_by_visa_type(fact_frame(spark, data_dir))
 
 
+def run_stay_length_by_origin_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stay_length_by_origin_climate(fact_frame(spark, data_dir), country_frame(spark, data_dir))
+
+
 def run_city_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_mean_temperature(Inputs(spark, data_dir).city_temperatures)
 

@@ -78,6 +78,7 @@ JOBS = {
     "airport_elevation_profile": analyses.run_airport_elevation_profile,
     "arrivals_by_airline_and_port": analyses.run_arrivals_by_airline_and_port,
     "departure_gap_by_visa_type": analyses.run_departure_gap_by_visa_type,
+    "stay_length_by_origin_climate": analyses.run_stay_length_by_origin_climate,
 }
 
 # Jobs compared on the rows with nulls, repeats and repeated keys as well.
