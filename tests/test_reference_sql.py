@@ -87,7 +87,9 @@ ODD = ["clean_arrivals", "arrivals_fact", "dim_us_state", "dim_country", "clean_
        "demographic_duplicate_rows", "missing_profile", "describe_local_code",
        "cleaning_funnel_arrivals", "check_foreign_keys", "rolling_7day_port_arrivals",
        "arrivals_month_over_month", "corrected_arrival_records", "missing_matrix",
-       "missing_profile_us_airports", "check_columns", "label_dictionaries"]
+       "missing_profile_us_airports", "check_columns", "label_dictionaries",
+       "departure_gap_by_visa_type", "stay_length_by_origin_climate", "port_state_mismatch",
+       "dictionary_label_drift"]
 
 
 def test_every_reference_sql_has_a_job():
