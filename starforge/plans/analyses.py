@@ -325,6 +325,18 @@ def stay_length_by_origin_climate(fact: DataFrame, dim_country: DataFrame) -> Da
                  F.median("stay_days").alias("median_stay")))
 
 
+def busiest_arrival_days(fact: DataFrame, top: int = 3) -> DataFrame:
+    """The days with the most arrivals in each report month, nationally, ties kept.
+
+    Daily counts are aggregated first; the ranking window then holds one
+    month's days (at most 31 rows per report month, plus late forms' days).
+    """
+    daily = (fact.where(F.col("arrival_date").isNotNull())
+             .groupBy("report_year", "report_month", "arrival_date")
+             .agg(_count().alias("arrivals")))
+    return _ranked(daily, ["report_year", "report_month"], top)
+
+
 # ---------------------------------------------------------------- jobs
 
 # Country name the city-temperature source uses for the destination country.
@@ -430,6 +442,10 @@ def run_stay_length_by_origin_climate(spark: SparkSession, data_dir: str) -> Dat
     return stay_length_by_origin_climate(fact_frame(spark, data_dir), country_frame(spark, data_dir))
 
 
+def run_busiest_arrival_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return busiest_arrival_days(fact_frame(spark, data_dir))
+
+
 def run_city_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_mean_temperature(Inputs(spark, data_dir).city_temperatures)
 

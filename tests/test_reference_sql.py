@@ -79,6 +79,7 @@ JOBS = {
     "arrivals_by_airline_and_port": analyses.run_arrivals_by_airline_and_port,
     "departure_gap_by_visa_type": analyses.run_departure_gap_by_visa_type,
     "stay_length_by_origin_climate": analyses.run_stay_length_by_origin_climate,
+    "busiest_arrival_days": analyses.run_busiest_arrival_days,
 }
 
 # Jobs compared on the rows with nulls, repeats and repeated keys as well.
