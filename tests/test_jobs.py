@@ -162,3 +162,14 @@ def test_header_byte_order_mark_and_case(spark, tmp_path):
     df = read_csv(spark, str(path), ddl_schema("cicid double, gender string"))
     assert df.columns == ["cicid", "gender"]
     assert sorted(map(tuple, df.collect()), key=str) == [(1.0, "F"), (2.0, None)]
+
+
+def test_month_tokens_and_file_templates():
+    from starforge.sources.readers import month_input_path, token_of_period
+
+    assert token_of_period(2016, 12) == "dec16"
+    assert period_of_token(" APR16 ") == (2016, 4)
+    assert month_input_path("/raw/i94_{token}_sub.sas7bdat", 2016, 1) == "/raw/i94_jan16_sub.sas7bdat"
+    for bad in ["apr", "apr2016", "xyz16", "", "13-16"]:
+        with pytest.raises(ValueError):
+            period_of_token(bad)
