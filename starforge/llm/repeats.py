@@ -1,14 +1,13 @@
 """Text that repeats within or across documents, found to the byte and removed.
 
 The corpus is parsed at rolling-hash triggers: in every stretch of ``length``
-bytes the 32 bytes with the smallest hash are its trigger, wherever the stretch
+bytes the 80 bytes with the smallest hash are its trigger, wherever the stretch
 stands. Neighbouring stretches with one trigger form a phrase. Copies of a text
 parse alike, so a highly repetitive corpus has few different phrases, and only
 phrases that share their trigger with another one can hold repeats. The suffixes
 of that dictionary, each continued by what follows in the parse up to
 ``length`` bytes, are named by hash instead of being sorted: equal names are
-the neighbours that a suffix array would put side by side, and a group of any
-size is counted without gathering it in one task.
+the neighbours that a suffix array would put side by side.
 """
 
 from __future__ import annotations
@@ -18,14 +17,15 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.text import encoded, mixed, slices
 from starforge.session import checkpointed
 
 LENGTH = 200
-TRIGGER = 32
+# Longer than common lines, so that sharing a line alone makes no two phrases candidates.
+TRIGGER = 80
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 # A longer text is parsed in parts of this size; the parts overlap, so no stretch is lost.
@@ -140,9 +140,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     dictionary = checkpointed(repetitive.groupBy("phrase").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "start", "more")).alias("one"), F.max("varies").alias("varies")))
     # A phrase that occurs twice is repeated throughout. Of others, those stretches are that another phrase has too.
-    named = checkpointed(_stretches(docs, dictionary.filter("varies").select("phrase", "one.*"), length))
-    shared = named.groupBy("name").agg(F.min("phrase").alias("lo"), F.max("phrase").alias("hi")).filter("lo < hi").select("name")
-    partly = named.join(shared, "name", "left_semi").groupBy("phrase").agg(F.min("at").alias("lo"), F.max("at").alias("hi"))
+    # Rows of one name meet in one task, but only as three numbers each, sorted on disk if they are many.
+    alike = Window.partitionBy("name")
+    named = _stretches(docs, dictionary.filter("varies").select("phrase", "one.*"), length).select(
+        "phrase", "at", (F.min("phrase").over(alike) < F.max("phrase").over(alike)).alias("shared"))
+    partly = checkpointed(named.filter("shared").groupBy("phrase").agg(F.min("at").alias("lo"), F.max("at").alias("hi")))
     whole = dictionary.filter("n > 1").select("phrase", F.lit(0).cast("long").alias("lo"), F.col("one.more").alias("hi"))
     # All stretches of a phrase hold its trigger, so those between the first and the last repeated one leave no gap.
     covered = whole.unionAll(partly.join(whole, "phrase", "left_anti"))
