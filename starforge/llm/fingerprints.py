@@ -23,7 +23,7 @@ SHINGLE_WORDS = 5
 FRACTION = 1 / 8
 HASH_BITS = 48
 # Documents that one sorted run holds.
-RUN_ROWS = 5_000
+RUN_ROWS = 1_000
 
 
 def sketch(text: str, fraction: float = FRACTION) -> np.ndarray:
@@ -69,7 +69,7 @@ def _runs(docs: DataFrame) -> DataFrame:
     ahead = F.struct(F.pmod(F.col("run") - 1, F.lit(max(1, len(starts)))).alias("run"), F.lit(1).alias("guest"))
     begins = F.col("order") == F.element_at(longs(starts or [0]), F.col("run") + 1)
     return (docs.withColumn("place", F.explode(F.when(begins, F.array(own, ahead)).otherwise(F.array(own))))
-            .select("place.run", "place.guest", "doc_id", "text").repartition(max(1, len(starts)), "run")
+            .select("place.run", "place.guest", "doc_id", "text").repartition("run")
             .sortWithinPartitions("run", "guest", "doc_id", "text"))
 
 

@@ -9,6 +9,7 @@ length. A fixed number may be open; when one more is needed, the fullest closes.
 from __future__ import annotations
 
 import os
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
@@ -44,7 +45,7 @@ class WordTokens(WordIds):
         ids, sizes = [], []
         for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
             begins = np.cumsum([0, *(len(w) + 1 for w in group[:-1])])
-            places = np.array([a for a, _ in found.offsets], np.int64)
+            places = np.fromiter(map(itemgetter(0), found.offsets), np.int64)
             ids.append(np.array(found.ids, np.uint32))
             sizes.append(np.bincount(np.searchsorted(begins, places, side="right") - 1, minlength=len(group)))
         return np.concatenate(ids), np.concatenate(sizes)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starforge.llm.ranges import run_of, run_starts
 from starforge.session import run_folder
 
-SHARD_ROWS = 20_000
+SHARD_ROWS = 10_000
 MAX_FILE_BYTES = 256 << 20
 DATE = "2000-01-01T00:00:00Z"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
