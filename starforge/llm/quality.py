@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.session import checkpointed
+from starforge.session import bounded_broadcast, checkpointed
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -37,22 +37,17 @@ CLASSES = {"upper": "[^A-Z]+", "digits": "[^0-9]+", "symbols": "[^#*$%&|<>]+", "
 SHARES = [*CLASSES, "spaces", "letters"]
 
 
-def _repeated_words(words: str, n: str) -> str:
-    """SQL for the number of words inside three-word windows that occur twice or more.
-
-    Each window becomes one number, its hash in the high bits and its position
-    in the low ones; sorted, equal windows are neighbours. The hash keeps the
-    64 bits less those that the positions need.
-    """
-    low = f"(shiftleft(1L, cast(ceil(log2({n} + 1)) as int)) - 1)"
-    keys = (f"sort_array(transform(sequence(1, {n} - 2), i -> "
-            f"(xxhash64({words}[i - 1], {words}[i], {words}[i + 1]) & ~{low}) | i))")
-    return f"if({n} < 4, array(), {keys})", low
+# Three-word windows that occur twice or more in a text. Most texts have none, which a distinct count tells. In the
+# others each window becomes one number, its hash in the high bits and its position in the low ones; sorted, equal
+# windows are neighbours. The hash keeps the 64 bits less those that the positions need.
+WINDOWS = "if(n_words < 4, array(), transform(sequence(1, n_words - 2), i -> xxhash64(words[i - 1], words[i], words[i + 1])))"
+LOW_BITS = "shiftleft(1L, cast(ceil(log2(n_words + 1)) as int)) - 1"
+KEYS = """if(size(array_distinct(windows)) = size(windows), array(),
+    sort_array(transform(windows, (x, i) -> (x & ~low) | (i + 1))))"""
 
 
 def measures(docs: DataFrame) -> DataFrame:
     """Counts of every document: words, their characters, symbols, repeats, character classes and common words."""
-    keys, low = _repeated_words("words", "n_words")
     split = docs.select(F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("lang"),
                         F.coalesce("text", F.lit("")).alias("text")).select(
         "*", F.filter(F.split("text", f"{SPACE}+"), lambda w: w != "").alias("words"),
@@ -62,7 +57,7 @@ def measures(docs: DataFrame) -> DataFrame:
         F.char_length(F.array_join("words", "")).alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         *[F.char_length(F.regexp_replace("text", outside, "")).alias(c) for c, outside in CLASSES.items()])
-    keyed = counted.withColumn("low", F.expr(low)).withColumn("keys", F.expr(keys))
+    keyed = counted.withColumns({"low": F.expr(LOW_BITS), "windows": F.expr(WINDOWS)}).withColumn("keys", F.expr(KEYS))
     # Windows equal to a neighbour, by position; each adds the words that the one before it has not covered.
     hits = keyed.withColumn("hits", F.expr("""sort_array(transform(filter(keys, (x, i) ->
         (i > 0 and (x & ~low) = (get(keys, i - 1) & ~low)) or coalesce((x & ~low) = (get(keys, i + 1) & ~low), false)),
@@ -107,7 +102,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     language is a language of its own. Repeated rows stay.
     """
     measured = checkpointed(measures(docs))
-    joined = measured.join(language_references(measured), "lang")
+    joined = measured.join(bounded_broadcast(language_references(measured), materialize=True), "lang")
     by_class = " + ".join(_divergence(f"({c} / chars)", f"ref_{c}") for c in SHARES)
     # Common words come sorted: a word's count is the distance between the ends of neighbouring runs.
     # A word of the reference that the document lacks adds half its share.
