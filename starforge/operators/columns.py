@@ -115,6 +115,10 @@ _INTEGER_WIDTHS = [
 ]
 
 
+# Decimal numbers, with or without an exponent; Spark's cast would also take suffixes such as 12D.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Parse the columns as numbers and narrow each to the smallest lossless integer type.
 
@@ -123,8 +127,9 @@ def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     values are all whole becomes smallint, int or bigint, the narrowest holding
     them all; otherwise double. One aggregate row picks the types.
     """
-    parsed = {c: F.trim(F.col(c).cast("string")).try_cast("double") for c in columns}
-    finite = {c: F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v) for c, v in parsed.items()}
+    text = {c: F.trim(F.col(c).cast("string")) for c in columns}
+    parsed = {c: F.when(t.rlike(NUMBER), t).try_cast("double") for c, t in text.items()}
+    finite = {c: F.when(F.abs(v) != F.lit(float("inf")), v) for c, v in parsed.items()}
     staged = df.withColumns(finite)
     stats = staged.agg(
         *[F.min(c).alias(f"{c}__min") for c in columns],
@@ -144,5 +149,6 @@ def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                     if lo >= tmin and hi <= tmax:
                         target = t
                         break
-        out[c] = F.col(c).try_cast(target)
-    return staged.withColumns(out)
+        # Plain digits keep all their places; a double holds only 53 bits of them.
+        out[c] = F.coalesce(text[c].try_cast(target), parsed[c].try_cast(target)) if whole else finite[c]
+    return df.withColumns(out)

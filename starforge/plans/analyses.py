@@ -112,8 +112,9 @@ def top_airlines_per_month(fact: DataFrame, top: int = 10) -> DataFrame:
 def arrivals_per_capita_by_state(fact: DataFrame, dim_us_state: DataFrame) -> DataFrame:
     counts = (fact.where(F.col("us_state_code").isNotNull())
               .groupBy("us_state_code").agg(_count().alias("arrivals")))
-    states = bounded_broadcast(dim_us_state.select(F.col("us_state_code").alias("__code"),
-                                                   "total_population"))
+    # A code may carry several state names; its population is theirs together.
+    states = bounded_broadcast(dim_us_state.groupBy(F.col("us_state_code").alias("__code"))
+                               .agg(F.sum("total_population").alias("total_population")))
     joined = counts.join(states, counts["us_state_code"] == states["__code"], "left")
     return joined.select(
         "us_state_code", "arrivals", "total_population",

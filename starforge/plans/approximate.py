@@ -10,44 +10,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.plans.arrivals import fact_frame
-from starforge.session import bounded_broadcast, checkpointed
 
 
 def approx_distinct_per_group(
-    fact: DataFrame, group: str, value: str, exact_below: int = 2_000, lg_k: int = 14,
-    alias: str = "distinct_admissions",
+    fact: DataFrame, group: str, value: str, lg_k: int = 14, alias: str = "distinct_admissions",
 ) -> DataFrame:
-    """Distinct non-NULL values per non-NULL group: exact for small groups, a
-    mergeable HyperLogLog sketch for large ones.
-
-    A coarse sketch (512 registers per group) first sorts the groups into small
-    and large; that per-group table is staged and broadcast after a size
-    check. One pass over the rows then groups by (group, value) only for small
-    groups, so their distinct values are counted exactly, while the rows of a
-    large group collapse into one DataSketches HLL sketch per task
-    (``2^lg_k`` registers, about 0.8% error at 14) that the final aggregate
-    unions. A single register collision would move a small group's estimate
-    by several percent, which the exact path avoids; a large group never
-    shuffles its distinct values.
+    """Distinct non-NULL values per non-NULL group, estimated in one pass.
+
+    Each task keeps one HyperLogLog sketch per group (``2^lg_k`` registers,
+    about 0.8% error at 14), which the final aggregate merges. Small groups are
+    counted exactly: a sketch lists its values until they outgrow the list.
     """
     present = fact.where(F.col(group).isNotNull())
-    coarse = checkpointed(present.groupBy(group).agg(
-        F.approx_count_distinct(value, 0.05).alias("__est")))
-    small = bounded_broadcast(coarse.where(F.col("__est") < exact_below).select(
-        F.col(group).alias("__g")))
-    tagged = (present.join(small, present[group] == small["__g"], "left")
-              .withColumn("__small", F.col("__g").isNotNull()))
-    per_value = tagged.groupBy(
-        group, "__small", F.when(F.col("__small"), F.col(value)).alias("__v")
-    ).agg(F.hll_sketch_agg(F.when(~F.col("__small"), F.col(value)), lg_k).alias("__sk"))
-    per_group = per_value.groupBy(group).agg(
-        F.max(F.col("__small").cast("int")).alias("__small"),
-        F.count("__v").alias("__exact"),
-        F.hll_union_agg("__sk").alias("__sk"))
-    estimate = F.hll_sketch_estimate("__sk")
-    return per_group.select(
-        group, F.when(F.col("__small") == 1, F.col("__exact")).otherwise(estimate)
-        .cast("bigint").alias(alias))
+    return present.groupBy(group).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)), F.lit(0)).cast("bigint").alias(alias))
 
 
 def approx_quantiles(

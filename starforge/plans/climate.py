@@ -38,7 +38,7 @@ def _assign(centers: list[list[float]]) -> Column:
 
 
 def kmeans_profiles(
-    points: DataFrame, k: int = 4, max_iterations: int = 100
+    points: DataFrame, k: int = 4
 ) -> tuple[DataFrame, list[list[float]]]:
     """Lloyd's k-means over the profile vectors, seeded with the first ``k``
     countries by name (code-point order).
@@ -47,14 +47,15 @@ def kmeans_profiles(
     through the driver. Each iteration is one aggregate: it assigns every point
     to its nearest centre, averages the clusters, and counts the points whose
     assignment differs from the one under the previous centres. Iteration stops
-    when none does. A centre that loses all its points keeps its place.
+    when none does, which always happens: each round brings the points closer to
+    their centres, and there are only so many ways to divide them. A centre that loses all its points keeps its place.
     """
     cols = [f"m{m}" for m in MONTHS]
     points = checkpointed(points)
     seeds = points.orderBy("country").limit(k).collect()
     centers = [[float(r[c]) for c in cols] for r in seeds]
     previous: list[list[float]] | None = None
-    for _ in range(max_iterations):
+    while True:
         current = _assign(centers)
         before = _assign(previous) if previous is not None else F.lit(-1)
         groups = (points.groupBy(current.alias("cluster"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,16 +32,20 @@ def _is_test() -> F.Column:
     return F.pmod(F.col("id"), F.lit(5)) == 0
 
 
-def _stages(one_hot: bool):
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__ix", handleInvalid="keep")
-                for c in CATEGORICAL]
+def _indexer(train: DataFrame) -> StringIndexerModel:
+    """Indexes of all categories, learned in one pass."""
+    return StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}__ix" for c in CATEGORICAL],
+                         handleInvalid="keep").fit(train)
+
+
+def _stages(indexer: StringIndexerModel, one_hot: bool):
     if one_hot:
         enc = OneHotEncoder(inputCols=[f"{c}__ix" for c in CATEGORICAL],
                             outputCols=[f"{c}__oh" for c in CATEGORICAL], handleInvalid="keep")
         inputs = [f"{c}__oh" for c in CATEGORICAL] + NUMERIC
-        return indexers + [enc, VectorAssembler(inputCols=inputs, outputCol="features")]
+        return [indexer, enc, VectorAssembler(inputCols=inputs, outputCol="features")]
     inputs = [f"{c}__ix" for c in CATEGORICAL] + NUMERIC
-    return indexers + [VectorAssembler(inputCols=inputs, outputCol="features")]
+    return [indexer, VectorAssembler(inputCols=inputs, outputCol="features")]
 
 
 def permitted_stay_model(fact: DataFrame) -> DataFrame:
@@ -49,9 +53,12 @@ def permitted_stay_model(fact: DataFrame) -> DataFrame:
     rows = _features(fact.where(F.col("stay_days").isNotNull())).withColumn(
         "label", (F.col("stay_days") > 90).cast("double"))
     train, test = rows.where(~_is_test()), rows.where(_is_test())
+    indexer = _indexer(train)
+    # A category needs a bin for each of its values and one for values not seen in training.
+    bins = max(32, *(len(labels) + 1 for labels in indexer.labelsArray))
     tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=10,
-                                  maxBins=512, seed=7)
-    model = Pipeline(stages=_stages(one_hot=False) + [tree]).fit(train)
+                                  maxBins=bins, seed=7)
+    model = Pipeline(stages=_stages(indexer, one_hot=False) + [tree]).fit(train)
     return model.transform(test).select(
         "id", (F.col("prediction") > 0.5).alias("predicted"))
 
@@ -68,7 +75,7 @@ def overstay_risk_model(fact: DataFrame) -> DataFrame:
         "label", (F.col("departure_date") > F.col("allowed_stay_date")).cast("double"))
     train, test = rows.where(~_is_test()), rows.where(_is_test())
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=_stages(one_hot=True) + [lr]).fit(train)
+    model = Pipeline(stages=_stages(_indexer(train), one_hot=True) + [lr]).fit(train)
     scored = model.transform(test)
     return scored.select("id", vector_to_array("probability")[1].alias("overstay_probability"),
                          (F.col("label") > 0.5).alias("overstayed"))
@@ -78,10 +85,11 @@ def arrival_volume_forecast(fact: DataFrame) -> DataFrame:
     """Next month's arrivals per port from a least-squares trend over its report months.
 
     Monthly counts per port are aggregated first and kept as a checkpoint; the
-    latest month is one scalar read from them, and the trend is the built-in
-    regression aggregate over each port's months. The forecast month follows
-    the latest month in the data; a port with one month repeats it, and
-    forecasts are floored at 0.
+    latest month is one scalar read from them. From a port's first month to the
+    latest one, months without arrivals count as 0: they add nothing to the
+    sums of the trend, so no rows are made for them. The forecast month follows
+    the latest month in the data; a port that begins there repeats it, and
+    forecasts are floored at 0. months_used counts months with arrivals.
     """
     monthly = checkpointed(
         fact.groupBy("us_airport_code", "report_year", "report_month")
@@ -95,12 +103,16 @@ def arrival_volume_forecast(fact: DataFrame) -> DataFrame:
     per_port = monthly.groupBy("us_airport_code").agg(
         F.first("__next").alias("__next"),
         F.count(F.lit(1)).alias("months_used"),
-        F.regr_slope("n", "__m").alias("__slope"),
-        F.regr_intercept("n", "__m").alias("__icpt"),
-        F.avg("n").alias("__mean"),
-        F.max_by("n", "__m").alias("last_month_arrivals"))
-    trend = F.col("__icpt") + F.col("__slope") * F.col("__next")
-    forecast = F.greatest(F.lit(0.0), F.coalesce(trend, F.col("__mean")))
+        (F.first("__next") - F.min("__m")).cast("double").alias("__span"),
+        F.sum("n").cast("double").alias("__sum"),
+        # Months are counted back from the forecast month, which is 0.
+        F.sum(F.col("n") * (F.col("__m") - F.col("__next"))).cast("double").alias("__weighted"),
+        F.coalesce(F.max(F.when(F.col("__m") == F.col("__next") - 1, F.col("n"))), F.lit(0)).alias("last_month_arrivals"))
+    span = F.col("__span")
+    middle = -(span + 1) / 2
+    mean = F.col("__sum") / span
+    slope = F.try_divide(F.col("__weighted") - F.col("__sum") * middle, span * (span * span - 1) / 12)
+    forecast = F.greatest(F.lit(0.0), F.coalesce(mean - slope * middle, mean))
     return per_port.select(
         "us_airport_code",
         F.floor(F.col("__next") / 12).cast("int").alias("forecast_year"),

@@ -5,8 +5,8 @@ Every step is safe to repeat, so a run that stops midway can be restarted:
 
 1. The seven dimensions not derived from the facts are rebuilt and replaced
    (written before any fact).
-2. The month's facts replace only that month's partition (dynamic partition
-   overwrite); forms of other report months in the input are not written.
+2. The month's facts replace only that month's partition, also if none are
+   left; forms of other report months in the input are not written.
 3. Dates of the month's stored facts that the date dimension lacks are
    appended (an anti join), so the dimension never loses earlier months' dates
    and a re-run adds nothing.
@@ -64,8 +64,9 @@ def refresh_month(
     fact = build_fact(month_raw, keys).where(
         (F.col("report_year") == year) & (F.col("report_month") == month))
     fact_path = f"{warehouse}/fact_immigration"
-    (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_year", "report_month").parquet(fact_path))
+    # The month's own folder is overwritten, so a month without valid forms becomes empty.
+    (fact.drop("report_year", "report_month").write.mode("overwrite")
+     .parquet(f"{fact_path}/report_year={year}/report_month={month}"))
 
     stored_month = read_fact(spark, fact_path).where(
         (F.col("report_year") == year) & (F.col("report_month") == month))

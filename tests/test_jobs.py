@@ -19,10 +19,6 @@ def test_approximate_aggregates_within_bounds(spark, mid_dir):
         fact, "us_airport_code", "admission_number").collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
-    sketched = {r[0]: r[1] for r in approximate.approx_distinct_per_group(
-        fact, "us_airport_code", "admission_number", exact_below=50).collect()}
-    assert sketched.keys() == exact.keys()
-    assert all(abs(sketched[k] - exact[k]) <= 0.05 * exact[k] for k in exact if exact[k] >= 200)
     q = approximate.approx_quantiles(fact, "visa_type_code", "stay_days", {"p50": 0.5, "p90": 0.9})
     values = {}
     for r in fact.where(F.col("stay_days").isNotNull()).select("visa_type_code", "stay_days").collect():
@@ -118,25 +114,44 @@ def test_sources_round_trip_and_errors(spark, tmp_path):
         period_of_token("abc16")
 
 
-def test_volume_forecast_matches_least_squares(spark, mid_dir):
+def test_volume_forecast_counts_missing_months_as_zero(spark, mid_dir):
     fact = fact_frame(spark, mid_dir)
     got = {r["us_airport_code"]: r for r in models.arrival_volume_forecast(fact).collect()}
-    monthly = {}
-    for r in fact.groupBy("us_airport_code", "report_year", "report_month").count().collect():
-        monthly.setdefault(r[0], []).append((r[1] * 12 + r[2] - 1, r[3]))
-    last = max(m for pts in monthly.values() for m, _ in pts)
-    assert got.keys() == monthly.keys()
-    for port, pts in monthly.items():
+    counts = {}
+    for r in fact.select("us_airport_code", "report_year", "report_month").collect():
+        port = counts.setdefault(r[0], {})
+        month = r[1] * 12 + r[2] - 1
+        port[month] = port.get(month, 0) + 1
+    last = max(m for port in counts.values() for m in port)
+    assert got.keys() == counts.keys()
+    for port, months in counts.items():
+        x = np.arange(min(months), last + 1)
+        y = np.array([months.get(m, 0) for m in x], float)
+        want = max(0.0, np.polyval(np.polyfit(x - last, y, 1), 1) if len(x) > 1 else y[0])
         row = got[port]
         assert (row["forecast_year"], row["forecast_month"]) == ((last + 1) // 12, (last + 1) % 12 + 1)
-        xs, ys = np.array([p[0] for p in pts], float), np.array([p[1] for p in pts], float)
-        if len(pts) >= 2 and xs.std() > 0:
-            slope, icpt = np.polyfit(xs, ys, 1)
-            want = max(0.0, icpt + slope * (last + 1))
-        else:
-            want = max(0.0, ys.mean())
+        assert row["last_month_arrivals"] == months.get(last, 0)
         assert row["forecast_arrivals"] == pytest.approx(want, rel=1e-6, abs=1e-6)
-        assert row["months_used"] == len(pts)
+
+
+def test_check_suite_reports_every_check(spark):
+    from starforge.operators.quality import Check, run_checks
+
+    tables = {"dim_country": spark.range(2).toDF("id")}
+    suite = [Check("dim_country", 1), Check("named", 2, "SELECT count(*) FROM public.dim_country"),
+             Check("no_row", 1, "SELECT 1 FROM dim_country WHERE id > 9"), Check("no_table", 0, "SELECT count(*) FROM nowhere")]
+    got = {r["name"]: (r["actual"], r["passed"]) for r in run_checks(spark, suite, tables).collect()}
+    assert got == {"dim_country": (1, True), "named": (2, True), "no_row": (None, False), "no_table": (None, False)}
+
+
+def test_coerce_numeric_keeps_digits_and_rejects_suffixes(spark):
+    from starforge.operators.columns import coerce_numeric
+
+    rows = [("9007199254740993", "1.5", "12"), ("12D", "7f", " 3 "), ("1e3", "", None)]
+    got = coerce_numeric(spark.createDataFrame(rows, "a string, b string, c string"), ["a", "b", "c"])
+    assert [t for _, t in got.dtypes] == ["bigint", "double", "smallint"]
+    assert {tuple(r) for r in got.collect()} == {(9007199254740993, 1.5, 12), (None, None, 3), (1000, None, None)}
+
 
 
 def test_overstay_model_scores_held_out_rows(spark, mid_dir):

@@ -41,3 +41,15 @@ def test_failed_checks_then_rerun_and_repeat(spark, small_dir):
     fact_dates = {d for r in stored.select("added_date", "arrival_date", "allowed_stay_date",
                                            "departure_date").collect() for d in r if d is not None}
     assert fact_dates == {r[0] for r in dates_after}
+
+
+def test_month_redelivered_without_valid_forms_becomes_empty(spark, small_dir):
+    warehouse = run_folder(spark, "refresh-test")
+    raw = read_raw_arrivals(spark, f"{small_dir}/arrival_records.parquet")
+    (y1, m1), (y2, m2) = report_months(raw)[:2]
+    for year, month in ((y1, m1), (y2, m2)):
+        refresh_month(spark, small_dir, warehouse, year, month)
+    before = _rows(read_fact(spark, f"{warehouse}/fact_immigration").where(F.col("report_month") == m2))
+    refresh_month(spark, small_dir, warehouse, y1, m1, raw=raw.withColumn("visatype", F.lit("none such")))
+    after = read_fact(spark, f"{warehouse}/fact_immigration")
+    assert before and _rows(after) == before
