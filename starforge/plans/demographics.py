@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,3 +92,28 @@ def run_dim_us_state(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'dims')}/dim_us_state"
     write_parquet(dim.orderBy("us_state_code"), path)
     return spark.read.schema(STAR["dim_us_state"]).parquet(path)
+
+
+# Names of the demographics columns in analyses, in order.
+ANALYSIS_NAMES = {
+    "city": "city", "state": "state_name", "median_age": "median_age", "male_population": "male_population",
+    "female_population": "female_population", "total_population": "total_population",
+    "number_of_veterans": "veterans_count", "foreign_born": "foreigners_count",
+    "average_household_size": "avg_household_size", "state_code": "state_code", "race": "race", "count": "race_count",
+}
+
+
+def validated_demographics(raw: DataFrame, states: DataFrame) -> DataFrame:
+    """Demographics under their analysis names, without rows whose state code the dictionary lacks.
+
+    Codes must match exactly; the share of rows removed is logged.
+    """
+    known = raw.join(states.select(F.col("code").alias("state_code")), "state_code", "left_semi")
+    before, after = raw.count(), known.count()
+    logging.getLogger(__name__).info("removed %.2f%% of %d demographic rows", 100 * (before - after) / max(before, 1), before)
+    return known.select(*[F.col(c).alias(name) for c, name in ANALYSIS_NAMES.items()])
+
+
+def run_validated_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return validated_demographics(inputs.city_demographics, inputs.state_codes)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.plans.arrivals import build_fact, model_inputs
 from starforge.operators.dedupe import duplicate_rows
 from starforge.sources.tables import Inputs
 
@@ -82,3 +83,25 @@ def run_latest_arrival_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_demographic_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeat of a (city, state, race) beyond its first occurrence."""
     return duplicate_rows(Inputs(spark, data_dir).city_demographics, ["city", "state", "race"])
+
+
+def returning_travellers(fact: DataFrame) -> DataFrame:
+    """Admission numbers seen in two or more report months, with their months, ports and number of forms.
+
+    Forms are first reduced to one row per traveller, month, port and id, so
+    repeated rows and frequent travellers are combined before they are shuffled.
+    """
+    month = (F.col("report_year").cast("int") * 100 + F.col("report_month")).alias("month")
+    seen = fact.where(F.col("admission_number").isNotNull()).select("admission_number", month, "us_airport_code", "id").distinct()
+    return (seen.groupBy("admission_number").agg(
+        F.sort_array(F.collect_set("month")).alias("months"),
+        F.sort_array(F.collect_set("us_airport_code")).alias("ports"), F.count_distinct("id").alias("forms"))
+        .where(F.size("months") > 1))
+
+
+def run_returning_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat visitors among all arrival forms and the further forms of travellers who came back."""
+    raw, bindings = model_inputs(spark, data_dir)
+    more = spark.read.parquet(f"{data_dir}/return_arrivals.parquet")  # whole numbers where the others have doubles
+    more = more.select(*[F.col(f.name).cast(f.dataType) for f in raw.schema])
+    return returning_travellers(build_fact(raw.unionByName(more), bindings))

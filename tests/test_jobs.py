@@ -188,3 +188,21 @@ def test_month_tokens_and_file_templates():
     for bad in ["apr", "apr2016", "xyz16", "", "13-16"]:
         with pytest.raises(ValueError):
             period_of_token(bad)
+
+
+def test_returning_travellers_over_both_deliveries(spark, small_dir):
+    from starforge.plans.arrivals import build_fact, model_inputs
+    from starforge.plans.records import run_returning_travellers
+
+    raw, keys = model_inputs(spark, small_dir)
+    more = spark.read.parquet(f"{small_dir}/return_arrivals.parquet").selectExpr(
+        *[f"cast(`{f.name}` as {f.dataType.simpleString()}) as `{f.name}`" for f in raw.schema])
+    seen = {}
+    for part in (raw, more):
+        for r in build_fact(part, keys).collect():
+            if r.admission_number is not None:
+                seen.setdefault(r.admission_number, []).append((r.report_year * 100 + r.report_month, r.us_airport_code, r.id))
+    want = {n: (sorted({m for m, _, _ in x}), sorted({p for _, p, _ in x if p is not None}), len({i for _, _, i in x}))
+            for n, x in seen.items() if len({m for m, _, _ in x}) > 1}
+    got = {r.admission_number: (r.months, r.ports, r.forms) for r in run_returning_travellers(spark, small_dir).collect()}
+    assert want and got == want

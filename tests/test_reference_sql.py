@@ -17,6 +17,7 @@ JOBS = {
     "arrivals_by_month": analyses.run_arrivals_by_month,
     "clean_demographics": demographics.run_clean_demographics,
     "dim_us_state": demographics.run_dim_us_state,
+    "validated_demographics": demographics.run_validated_demographics,
     "clean_country_temperatures": countries.run_clean_country_temperatures,
     "dim_country": countries.run_dim_country,
     "clean_airports": airports.run_clean_airports,
