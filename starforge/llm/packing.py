@@ -9,16 +9,18 @@ length. A fixed number may be open; when one more is needed, the fullest closes.
 from __future__ import annotations
 
 import os
+from functools import cache
 from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starforge.llm.text import WordIds, encoded, slices
+from starforge.llm.text import WordIds, slices
 from starforge.session import checkpointed
 
 CAPACITY = 4096
@@ -27,6 +29,13 @@ OPEN_SEQUENCES = 8192
 # Pieces packed by one task; what its last sequences leave free is all that dividing the work costs.
 SHARD_PIECES = 50_000
 VOCABULARY = "word_bpe_49k.json"
+TOGETHER = 64  # words encoded by one call
+
+
+@cache
+def tokenizer(path: str) -> Tokenizer:
+    """The tokenizer of a vocabulary file, read once by each worker process."""
+    return Tokenizer.from_file(path)
 
 
 class WordTokens(WordIds):
@@ -34,20 +43,24 @@ class WordTokens(WordIds):
 
     def __init__(self, path: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = tokenizer(path)
 
-    def split(self, text: bytes) -> list[bytes]:
-        return text.split()
+    def split(self, texts: pa.Array) -> pa.Array:
+        # A full stop or comma at a word's end is a token of its own; parting it leaves fewer words to encode.
+        parted = pc.replace_substring_regex(texts.fill_null(""), r"([A-Za-z])([.,])(\s|$)", r"\1 \2\3")
+        # Outer white space leaves empty words, which have no ids.
+        return pc.ascii_split_whitespace(parted).cast(pa.list_(pa.binary()))
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many words as one text; a token belongs to the word in which it begins."""
-        groups = [[w.decode("utf-8", "replace") for w in words[i:i + 256]] for i in range(0, len(words), 256)]
+        """Encode words together as short texts; a token belongs to the word in which it begins."""
         ids, sizes = [], []
-        for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
-            begins = np.cumsum([0, *(len(w) + 1 for w in group[:-1])])
+        for at in range(0, len(words), TOGETHER):
+            group = b" ".join(words[at:at + TOGETHER]).decode("utf-8", "replace")
+            found = self.tokenizer.encode(group, add_special_tokens=False)
+            begins = np.cumsum([0, *(len(w) + 1 for w in group.split(" ")[:-1])])
             places = np.fromiter(map(itemgetter(0), found.offsets), np.int64)
             ids.append(np.array(found.ids, np.uint32))
-            sizes.append(np.bincount(np.searchsorted(begins, places, side="right") - 1, minlength=len(group)))
+            sizes.append(np.bincount(np.searchsorted(begins, places, side="right") - 1, minlength=len(begins)))
         return np.concatenate(ids), np.concatenate(sizes)
 
 
@@ -61,7 +74,7 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFr
     def cut(batches):
         tokens = WordTokens(path)
         for rows in slices(batches):
-            ids, borders = tokens.encode(encoded(rows))
+            ids, borders = tokens.encode(rows.column("text"))
             out = []
             for doc_id, a, b in zip(rows.column("doc_id").to_pylist(), borders.tolist(), borders[1:].tolist()):
                 whole = np.append(ids[a:b], np.uint32(END_ID)).astype("<u4")

@@ -169,8 +169,9 @@ class PieceIds(WordIds):
         super().__init__()
         self.model = model
 
-    def split(self, text: bytes) -> list[bytes]:
-        return re.findall(rb" +[^ ]*", b" " + text.replace(MARKER, b" ")) if text else []
+    def split(self, texts: pa.Array) -> pa.Array:
+        return pa.array([re.findall(rb" +[^ ]*", b" " + text.replace(MARKER, b" ")) if text else []
+                         for text in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.binary()))
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         # In groups whose work arrays fit a processor's cache, words of like length together.
@@ -207,7 +208,7 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
         is_byte[model.byte_ids] = True
         for rows in slices(batches):
             texts = encoded(rows)
-            ids, borders = pieces.encode(texts)
+            ids, borders = pieces.encode(rows.column("text"))
             parts = list(zip(borders[:-1].tolist(), borders[1:].tolist()))
             sums = np.concatenate([[0.0], np.cumsum(score[ids])])[borders]
             in_bytes = np.concatenate([[0], np.cumsum(is_byte[ids])])[borders]

@@ -61,8 +61,9 @@ def gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nd
 class WordIds:
     """Token ids of texts by way of their words, each of which is encoded once.
 
-    A subclass says how a text divides into words (``split``) and encodes many
-    words at once (``encode_words``: all ids in a row, and how many each has).
+    A subclass says how texts divide into words (``split``, an array of lists
+    of bytes) and encodes many words at once (``encode_words``: all ids in a
+    row, and how many each has).
     """
 
     def __init__(self):
@@ -73,18 +74,21 @@ class WordIds:
         self.ids, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
         self.starts = np.empty(0, np.int64)
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text's begin and the last one's end."""
         if len(self.number) > KEPT_WORDS:
             self.forget()
-        words = [self.split(t) for t in texts]
-        new = list(set(chain.from_iterable(words)).difference(self.number))
+        words = self.split(texts)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in distinct if w not in self.number]
         if new:
             ids, sizes = self.encode_words(new)
             self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
             self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
             self.starts = np.cumsum(self.sizes) - self.sizes
-        numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(words)), np.int64)
+        numbers = np.fromiter(map(self.number.__getitem__, distinct), np.int64)[coded.indices.to_numpy()]
         sizes = self.sizes[numbers]
         ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-        return gathered(self.ids, self.starts[numbers], sizes), ends[np.cumsum([0, *map(len, words)])]
+        borders = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])
+        return gathered(self.ids, self.starts[numbers], sizes), ends[borders]
