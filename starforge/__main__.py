@@ -49,11 +49,11 @@ def main(argv: list[str] | None = None) -> int:
         write_star(spark, args.data, args.warehouse)
     else:
         from starforge.operators.quality import default_suite, load_suite, require_passed, run_checks
-        from starforge.plans.star import stored_star
+        from starforge.plans.star import star_with_dates
         from starforge.schemas import STAR_TABLES
 
         suite = load_suite(args.suite) if args.suite else default_suite(STAR_TABLES)
-        require_passed(run_checks(spark, suite, stored_star(spark, args.data))).show(truncate=False)
+        require_passed(run_checks(spark, suite, star_with_dates(spark, args.data))).show(truncate=False)
     return 0
 
 

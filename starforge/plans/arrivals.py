@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +33,8 @@ ARRIVAL_RULES = [
 DATE_COLUMNS = ["added_date", "arrival_date", "allowed_stay_date", "departure_date"]
 
 
-def type_arrivals(raw: DataFrame) -> DataFrame:
-    """Map 20 of the 28 raw columns to clean names and types, in one projection."""
+def type_arrivals(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Map 20 of the 28 raw columns to clean names and types, in one projection; ``keep`` names columns that stay."""
     return raw.select(
         whole_number("cicid", "bigint").alias("id"),
         whole_number("i94yr", "smallint").alias("report_year"),
@@ -56,6 +56,7 @@ def type_arrivals(raw: DataFrame) -> DataFrame:
         F.col("fltno").alias("flight_number"),
         parse_mdy("dtaddto").alias("allowed_stay_date"),
         epoch_days_to_date("depdate").alias("departure_date"),
+        *keep,
     )
 
 
@@ -212,11 +213,13 @@ def run_arrivals_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the date dimension of a data folder; return it."""
-    raw, bindings = model_inputs(spark, data_dir)
-    out = run_folder(spark, "arrivals")
-    transform_arrivals(spark, raw, bindings, f"{out}/fact_immigration", f"{out}/dim_date")
-    return spark.read.schema(STAR["dim_date"]).parquet(f"{out}/dim_date")
+    """Build and store the date dimension of a data folder; return it.
+
+    The dates come straight from the forms: only their date and code columns are read.
+    """
+    path = f"{run_folder(spark, 'dims')}/dim_date"
+    write_parquet(build_dim_date(fact_frame(spark, data_dir)), path)
+    return spark.read.schema(STAR["dim_date"]).parquet(path)
 
 
 def fact_frame(spark: SparkSession, data_dir: str) -> DataFrame:

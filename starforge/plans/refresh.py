@@ -37,6 +37,16 @@ def _stored_dates(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def extend_dates(spark: SparkSession, fact: DataFrame, path: str) -> None:
+    """Append the dates of ``fact`` that the stored date dimension lacks."""
+    dates, existing = build_dim_date(fact), _stored_dates(spark, path)
+    if existing is None:
+        write_parquet(dates, path)
+    else:
+        known = existing.select(F.col("date").alias("__d"))
+        dates.join(known, dates["date"] == F.col("__d"), "left_anti").write.mode("append").parquet(path)
+
+
 def refresh_month(
     spark: SparkSession,
     data_dir: str,
@@ -70,15 +80,7 @@ def refresh_month(
 
     stored_month = read_fact(spark, fact_path).where(
         (F.col("report_year") == year) & (F.col("report_month") == month))
-    month_dates = build_dim_date(stored_month)
-    date_path = f"{warehouse}/dim_date"
-    existing = _stored_dates(spark, date_path)
-    if existing is None:
-        write_parquet(month_dates, date_path)
-    else:
-        new = month_dates.join(existing.select(F.col("date").alias("__d")),
-                               month_dates["date"] == F.col("__d"), "left_anti")
-        new.write.mode("append").parquet(date_path)
+    extend_dates(spark, stored_month, f"{warehouse}/dim_date")
 
     tables = read_star(spark, warehouse)
     report = run_checks(spark, suite or default_suite(STAR_TABLES), tables)

@@ -88,36 +88,34 @@ def write_star(spark: SparkSession, data_dir: str, folder: str) -> dict[str, Dat
     return read_star(spark, folder)
 
 
-def stored_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The star tables for checks and joins: the fact is computed once and
-    kept as a reliable checkpoint in the shared folder (so the date dimension
-    and every check read the same stored rows); the small dimensions stay
-    plans over their inputs."""
-    inputs = Inputs(spark, data_dir)
-    raw = read_raw_arrivals(spark, table_path(data_dir, "arrival_records"))
-    fact = checkpointed(build_fact(raw, arrival_bindings(inputs)))
-    tables = dimension_frames(spark, data_dir)
-    tables["dim_date"] = build_dim_date(fact)
-    tables["fact_immigration"] = fact
-    return {t: tables[t] for t in STAR_TABLES}
+def star_with_dates(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The star tables for checks, joins and exports.
+
+    Only the date dimension is stored: one scan of the forms' date and code
+    columns gives its few rows. The fact stays a plan, so each job computes just
+    the columns it needs.
+    """
+    tables = star_frames(spark, data_dir)
+    tables["dim_date"] = checkpointed(tables["dim_date"])
+    return tables
 
 
 def run_data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the default suite over the stored star tables; raise once if any check failed."""
-    tables = stored_star(spark, data_dir)
+    tables = star_with_dates(spark, data_dir)
     return require_passed(run_checks(spark, default_suite(STAR_TABLES), tables))
 
 
 def run_check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unique_key_violations(stored_star(spark, data_dir))
+    return unique_key_violations(star_with_dates(spark, data_dir))
 
 
 def run_check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return column_violations(stored_star(spark, data_dir))
+    return column_violations(star_with_dates(spark, data_dir))
 
 
 def run_check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = stored_star(spark, data_dir)
+    tables = star_with_dates(spark, data_dir)
     return foreign_key_orphans(tables["fact_immigration"], tables)
 
 
@@ -176,5 +174,5 @@ def run_cleaning_funnel_airports(spark: SparkSession, data_dir: str) -> DataFram
 def run_star_join_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     from starforge.operators.joins import star_join
 
-    tables = stored_star(spark, data_dir)
+    tables = star_with_dates(spark, data_dir)
     return star_join(tables["fact_immigration"], tables)

@@ -8,16 +8,16 @@ tables; a JDBC target is any external database reachable by URL.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starforge.plans.star import stored_star
+from starforge.operators.quality import Check, run_checks
+from starforge.plans.star import star_with_dates
 from starforge.schemas import STAR_TABLES
 from starforge.session import run_folder
-from starforge.sources.readers import read_delimited
+from starforge.sources.readers import read_text_fields
 from starforge.sources.sinks import (
     create_star_schema,
     load_append,
@@ -66,19 +66,25 @@ def export_to_catalog(
     return out
 
 
-def load_dictionary_table(
-    spark: SparkSession, csv_path: str, table: str, schema: StructType
-) -> None:
+def load_dictionary_table(spark: SparkSession, csv_path: str, table: str) -> None:
     """Replace a static dimension from a dictionary file with a header line.
 
-    The header is skipped, fields are read as text and cast to ``schema``
-    (the dictionary's own columns, in order), and the rows are aligned by
-    position to the target table, whose declared schema is kept.
+    The header is skipped, whatever names it gives; columns go by position and
+    are cast to the target table's declared types.
+    """
+    load_replace(spark, read_text_fields(spark, csv_path).toDF(*spark.table(table).columns), table)
+
+
+def check_loaded(spark: SparkSession, database: str, suite: Sequence[Check]) -> DataFrame:
+    """Run a check suite over the tables loaded into ``database``: (name, expected_result, actual, passed).
+
+    Queries may name the tables with or without the schema ``public``, and the
+    fact as ``arrivals_fact`` too. Pass the report to ``require_passed`` to fail
+    a run on it.
     """
-    rows = read_delimited(spark, csv_path, schema=schema)
-    target = spark.table(table).schema
-    aligned = rows.toDF(*target.fieldNames())
-    load_replace(spark, aligned, table)
+    tables = {t: spark.table(qualified(database, t)) for t in STAR_TABLES}
+    report = run_checks(spark, suite, {**tables, "arrivals_fact": tables["fact_immigration"]})
+    return report.withColumnRenamed("expected", "expected_result")
 
 
 def export_to_jdbc(
@@ -97,6 +103,6 @@ def export_to_jdbc(
 
 def run_export_star_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star of a data folder and load it into a new catalog database."""
-    tables = stored_star(spark, data_dir)
+    tables = star_with_dates(spark, data_dir)
     location = run_folder(spark, "warehouse")
     return export_to_catalog(spark, tables, new_database_name(), location)

@@ -2,9 +2,11 @@
 
 The text holds blocks that start with ``value NAME`` (``$NAME`` for text codes)
 and list ``KEY = 'LABEL'`` entries until the first ``;`` outside quotes.
-Lines are rows of a table with their line numbers, so the extraction is a
-distributed job: each line learns its enclosing block from a running maximum
-over line numbers, and entry lines are parsed with regular expressions.
+Comments may stand anywhere, over several lines too, and are ignored. Lines are
+rows of a table with their line numbers, so the extraction is a distributed
+job: each line learns from running maxima over line numbers whether it begins
+inside a comment and which block encloses it, and regular expressions then
+find its entries, of which a line may hold several.
 """
 
 from __future__ import annotations
@@ -18,9 +20,11 @@ from starforge.sources.tables import Inputs
 # A block header: "value NAME" or "value $NAME", any case.
 BLOCK_START = r"(?i)^\s*value\s+\$?([A-Za-z0-9_]+)"
 # An entry: quoted or bare key, "=", then a quoted label that may hold doubled quotes.
-ENTRY = r"^\s*(?:'([^']*)'|([^\s=']+))\s*=\s*'((?:[^']|'')*)'"
+ENTRY = r"(?:'([^']*)'|([^\s=';]+))\s*=\s*'((?:[^']|'')*)'"
 QUOTED = r"'(?:[^']|'')*'"
 COMMENT = r"/\*.*?\*/"
+# What stands before a line's first ";" outside quotes.
+BEFORE_END = r"^((?:[^';]|'(?:[^']|'')*'|')*)"
 
 # Label prefixes that mark a code as not usable, and the status each gives.
 STATUS_PREFIXES = [
@@ -33,28 +37,28 @@ STATUS_PREFIXES = [
 
 def label_entries(lines: DataFrame, line_no: str = "line_no", text: str = "line") -> DataFrame:
     """(format, code, label, status) for every entry of every value block."""
-    line = F.col(text)
-    unquoted = F.regexp_replace(F.regexp_replace(line, QUOTED, ""), COMMENT, "")
+    line = F.col("__line")
+    # What closed comments and quotes leave of a line shows whether a comment stays open after it.
+    opens = F.regexp_replace(line, f"{QUOTED}|{COMMENT}", "").contains("/*")
+    marked = running_max(
+        lines.select(F.col(line_no).alias("__no"), F.col(text).alias("__line")), "__no",
+        {"__comment": F.when(opens | line.contains("*/"), F.struct("__no", opens.alias("open")))}, inclusive=False)
+    rest = F.when(F.coalesce("__comment.open", F.lit(False)),
+                  F.when(line.contains("*/"), F.regexp_replace(line, r"^.*?\*/", "")).otherwise("")).otherwise(line)
+    plain = marked.select("__no", F.regexp_replace(rest, rf"({QUOTED})|{COMMENT}|/\*.*$", "$1").alias("__line"))
     is_start = line.rlike(BLOCK_START)
-    staged = lines.select(
-        F.col(line_no).alias("__no"), line.alias("__line"),
-        is_start.alias("__start"),
-        (~is_start & unquoted.contains(";")).alias("__term"),
-        F.lower(F.regexp_extract(line, BLOCK_START, 1)).alias("__fmt"),
-    )
-    with_term = running_max(staged, "__no", {
-        "__block": F.when(F.col("__start"), F.struct(F.col("__no").alias("no"),
-                                                     F.col("__fmt").alias("fmt"))),
-        "__last_term": F.when(F.col("__term"), F.col("__no")),
-    }, exclusive=["__last_term"])
-    inside = (F.col("__block").isNotNull() & ~F.col("__start")
-              & (F.col("__last_term").isNull() | (F.col("__last_term") < F.col("__block.no"))))
-    entries = with_term.where(inside & F.col("__line").rlike(ENTRY))
-    quoted_key = F.regexp_extract("__line", ENTRY, 1)
-    bare_key = F.regexp_extract("__line", ENTRY, 2)
-    code = F.trim(F.when(F.col("__line").rlike(r"^\s*'"), quoted_key).otherwise(bare_key))
-    label = F.regexp_replace(F.regexp_replace(F.regexp_extract("__line", ENTRY, 3), " +$", ""),
-                             "''", "'")
+    with_block = running_max(plain, "__no", {
+        "__block": F.when(is_start, F.struct(F.col("__no").alias("no"),
+                                             F.lower(F.regexp_extract(line, BLOCK_START, 1)).alias("fmt"))),
+        "__last_end": F.when(F.regexp_replace(line, QUOTED, "").contains(";"), F.col("__no")),
+    }, exclusive=["__last_end"])
+    inside = F.col("__block").isNotNull() & (F.col("__last_end").isNull() | (F.col("__last_end") < F.col("__block.no")))
+    body = F.regexp_extract(F.regexp_replace(line, BLOCK_START, ""), BEFORE_END, 1)
+    entries = with_block.where(inside).select(
+        "__block", F.explode(F.regexp_extract_all(body, F.lit(ENTRY), 0)).alias("__entry"))
+    # One of the two kinds of key is empty.
+    code = F.trim(F.concat(F.regexp_extract("__entry", ENTRY, 1), F.regexp_extract("__entry", ENTRY, 2)))
+    label = F.regexp_replace(F.regexp_replace(F.regexp_extract("__entry", ENTRY, 3), " +$", ""), "''", "'")
     status = F.lit("valid")
     for prefix, name in reversed(STATUS_PREFIXES):
         status = F.when(label.startswith(prefix), F.lit(name)).otherwise(status)

@@ -16,6 +16,15 @@ from starforge.operators.validate import dictionary_keys
 MONTH_TOKENS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 
+def read_text_fields(
+    spark: SparkSession, path: str, sep: str = ",", header: bool = True, escape: str = '"', infer: bool = False,
+) -> DataFrame:
+    """Read delimited text, every field as text unless types are inferred; outer blanks stay."""
+    return (spark.read.option("header", header).option("sep", sep)
+            .option("escape", escape).option("mode", "PERMISSIVE").option("inferSchema", infer)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -32,12 +41,9 @@ def read_delimited(
     does not parse becomes NULL). Empty fields are NULL; outer blanks and
     text such as ``NA`` stay part of the value. Without a schema, types are inferred as a one-off.
     """
-    reader = (spark.read.option("header", header).option("sep", sep)
-              .option("escape", escape).option("mode", "PERMISSIVE")
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    raw = read_text_fields(spark, path, sep, header, escape, infer=schema is None)
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    raw = reader.csv(path)
+        return raw
     by_lower = {c.lower(): c for c in raw.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in by_lower]
     if missing:

@@ -99,6 +99,22 @@ def test_label_entries_on_made_up_text(spark):
     ]
 
 
+def test_labels_ignore_comments_and_take_every_entry_of_a_line(spark):
+    # Made-up label text for the test.
+    text = [
+        "value $first /* opens here",
+        "  1 = 'IN A COMMENT' ; value other",
+        "  still */ 2 = 'B' 3 = 'C; /* no comment */'  /*4 = 'D'*/",
+        "  /* don't */ '5 ' = 'E' ; 6 = 'AFTER END'",
+        "7 = 'OUTSIDE'",
+        "value second 8 = 'H';",
+        "9 = 'OUTSIDE TOO'",
+    ]
+    lines = spark.createDataFrame([(i + 1, t) for i, t in enumerate(text)], "line_no long, line string")
+    assert sorted(tuple(r)[:3] for r in label_entries(lines).collect()) == [
+        ("first", "2", "B"), ("first", "3", "C; /* no comment */"), ("first", "5", "E"), ("second", "8", "H")]
+
+
 def test_sources_round_trip_and_errors(spark, tmp_path):
     rows = [("a, b", 1.5, None), ('say "hi"', None, " x "), ("NA", 2.0, "")]
     df = spark.createDataFrame(rows, "t string, d double, u string")

@@ -180,7 +180,6 @@ def test_summarize_groups_keeps_all_null_as_null(spark):
 
 def test_load_dictionary_table_replaces_and_keeps_schema(spark, tmp_path):
     from starforge.plans.warehouse import load_dictionary_table, new_database_name
-    from starforge.schemas import ddl_schema
     from starforge.sources.sinks import create_database, create_table, load_append, qualified
 
     db = new_database_name()
@@ -190,7 +189,7 @@ def test_load_dictionary_table_replaces_and_keeps_schema(spark, tmp_path):
     load_append(spark, spark.createDataFrame([(9, "old")], "id int, name string"), target)
     path = tmp_path / "visa_mode.csv"
     path.write_text("id,mode\n1,Business\n2,Pleasure\n3,Student\n", encoding="utf-8")
-    load_dictionary_table(spark, str(path), target, ddl_schema("id bigint, mode string"))
+    load_dictionary_table(spark, str(path), target)
     rows = sorted(tuple(r) for r in spark.table(target).collect())
     assert rows == [(1, "Business"), (2, "Pleasure"), (3, "Student")]
     assert spark.table(target).schema.simpleString() == "struct<id:smallint,name:string>"

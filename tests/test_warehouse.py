@@ -2,13 +2,13 @@
 
 from pyspark.sql import functions as F
 
-from starforge.plans.star import stored_star
+from starforge.plans.star import star_with_dates
 from starforge.plans.warehouse import export_to_catalog, new_database_name
 from starforge.sources.sinks import qualified
 
 
 def test_export_one_month_then_another(spark, small_dir, tmp_path):
-    tables = stored_star(spark, small_dir)
+    tables = star_with_dates(spark, small_dir)
     db = new_database_name()
     report = {r["table_name"]: r for r in export_to_catalog(
         spark, tables, db, str(tmp_path / "wh"), month=(2016, 4)).collect()}
