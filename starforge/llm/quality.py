@@ -20,6 +20,11 @@ MAX_REPEATED_PERCENT = 50
 # characters or words that a histogram needs before its distance counts.
 MAX_CLASS_DISTANCE = 0.26
 MAX_WORD_DISTANCE = 0.34
+# Chance alone takes short texts far from their language, by about a number over the root of their words, so the limits
+# of both word distances fall with the length, towards what a text's style explains. Many words that are each rare
+# leave much to chance; the share of all common words together tells lists from prose in short texts too.
+STYLE_DISTANCE = 0.1
+WORD_CHANCE, COMMON_CHANCE = 3.0, 0.6
 MIN_CHARS = 200
 MIN_HISTOGRAM_WORDS = 50
 
@@ -96,9 +101,10 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words; base_failed: fewer than 50 words, or over half of them in
-    repeated three-word windows; kept: not base_failed, and neither distance
-    beyond its limit; class_distance and word_distance, null where the text is
-    too short to tell, which never rejects it. A null text has no words. A null
+    repeated three-word windows; kept: not base_failed, neither distance
+    beyond its limit, and about as many common words in all as its language has;
+    class_distance and word_distance, null where the text is too short to tell,
+    which never rejects it. A null text has no words. A null
     language is a language of its own. Repeated rows stay.
     """
     measured = checkpointed(measures(docs))
@@ -113,14 +119,18 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     other = "((n_words - size(common)) / n_words)"
     by_word = F.expr(f"""aggregate(shares, 0D, (a, s) -> a + {_divergence('s.p', 's.q')} - s.q / 2)
         + (1 - ref_other) / 2 + {_divergence(other, 'ref_other')}""")
+    by_common = F.expr(f"{_divergence('(size(common) / n_words)', '(1 - ref_other)')} + {_divergence(other, 'ref_other')}")
     far = lambda value: F.sqrt(F.greatest(value, F.lit(0.0)))
+    limit = lambda chance: STYLE_DISTANCE + chance / F.sqrt("n_words")
     return (shares.withColumn("class_distance", F.when(F.col("chars") >= MIN_CHARS, far(F.expr(by_class))))
             .withColumn("word_distance", F.when(F.col("n_words") >= MIN_HISTOGRAM_WORDS, far(by_word)))
+            .withColumn("common_distance", F.when(F.col("n_words") >= MIN_HISTOGRAM_WORDS, far(by_common)))
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE)
-                     & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)).alias("kept"),
+                     & F.coalesce(F.col("word_distance") <= F.least(F.lit(MAX_WORD_DISTANCE), limit(WORD_CHANCE)), F.lit(True))
+                     & F.coalesce(F.col("common_distance") <= limit(COMMON_CHANCE), F.lit(True))).alias("kept"),
                     "class_distance", "word_distance"))
 
 

@@ -170,6 +170,26 @@ def test_quality_counts(docs, texts):
         assert not (got[i].base_failed and got[i].kept)
 
 
+def prose(random, common, n):
+    """Made-up text of n words, a third of them the given common ones."""
+    rare = ["".join(random.choice(["an", "er", "on", "th", "re", "st", "il"], 3)) for _ in range(n)]
+    return " ".join(random.choice(common) if random.random() < 0.35 else w for w in rare)
+
+
+def test_tables_are_rejected_at_any_length(spark):
+    # Made-up prose, and made-up tables: cells with a few common words between them.
+    random = np.random.default_rng(3)
+    common = "the the the of of and and to in a is that it was for on are as with by".split()
+    sizes = [60, 80, 120, 250, 600, 2000] * 10
+    texts = [prose(random, common, n) for n in sizes]
+    tables = [" ".join(w + (" |" if k % 9 == 0 else "") for k, w in enumerate(
+        w for w in prose(random, common, 2 * n).split() if w not in common or random.random() < 0.05)) for n in sizes[:6]]
+    rows = [(i, t, "en") for i, t in enumerate(texts + tables)]
+    got = by_id(quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert [i for i in range(len(texts)) if not got[i].kept] == []
+    assert [i for i in range(len(texts), len(rows)) if got[i].kept] == []
+
+
 @pytest.mark.skipif(not VOCABULARIES, reason="no vocabulary files")
 def test_packing_holds_every_token_once(docs, texts):
     from tokenizers import Tokenizer
