@@ -90,12 +90,31 @@ def language_references(measured: DataFrame) -> DataFrame:
                         F.create_map().cast("map<string,double>")).alias("ref_words")).drop("counts", "total")
 
 
+FOUND_WORDS, OTHER_WORDS = "(size(common) / greatest(n_words, 1))", "((n_words - size(common)) / greatest(n_words, 1))"
+
+
 def _divergence(p: str, q: str) -> str:
     """SQL for one class's part of the Jensen-Shannon divergence, in bits."""
     part = lambda x: f"if({x} > 0, {x} * log2(2 * {x} / ({p} + {q})), 0D)"
     return f"({part(p)} + {part(q)}) / 2"
 
 
+def _word_divergence(reference: str = "") -> str:
+    """SQL for the divergence of a text's ``shares`` of common words from a reference, whose columns have the prefix."""
+    # A word of the reference that the text lacks adds half its share.
+    found = f"transform(shares, s -> struct(s.p as p, coalesce(try_element_at({reference}ref_words, s.word), 0D) as q))"
+    return f"""(aggregate({found}, 0D, (a, s) -> a + {_divergence('s.p', 's.q')} - s.q / 2)
+        + (1 - {reference}ref_other) / 2 + {_divergence(OTHER_WORDS, f'{reference}ref_other')})"""
+
+
+def _with_nearest_language(measured: DataFrame, references: DataFrame) -> DataFrame:
+    """Give texts without a language the one whose common words they are nearest to; without any languages they stay so."""
+    labelled = references.filter("lang != ''").agg(F.collect_list(F.struct("lang", "ref_other", "ref_words")).alias("known"))
+    nearest = F.expr(f"array_min(transform(known, r -> struct({_word_divergence('r.')} as far, r.lang as lang))).lang")
+    found = measured.filter("lang = ''").crossJoin(F.broadcast(labelled)).withColumn("lang", F.coalesce(nearest, "lang"))
+    return measured.filter("lang != ''").unionByName(found.drop("known"))
+
+
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Counts, distances from the language's references and verdict of every document.
 
@@ -104,25 +123,24 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     repeated three-word windows; kept: not base_failed, neither distance
     beyond its limit, and about as many common words in all as its language has;
     class_distance and word_distance, null where the text is too short to tell,
-    which never rejects it. A null text has no words. A null
-    language is a language of its own. Repeated rows stay.
+    which never rejects it. A null text has no words. A text with a null or
+    empty language is judged by the nearest of the others' languages; if none
+    has a language, all are taken as one. Repeated rows stay.
     """
     measured = checkpointed(measures(docs))
-    joined = measured.join(bounded_broadcast(language_references(measured), materialize=True), "lang")
-    by_class = " + ".join(_divergence(f"({c} / chars)", f"ref_{c}") for c in SHARES)
     # Common words come sorted: a word's count is the distance between the ends of neighbouring runs.
-    # A word of the reference that the document lacks adds half its share.
-    ends = joined.withColumn("ends", F.expr("""filter(transform(common, (w, i) ->
+    ends = measured.withColumn("ends", F.expr("""filter(transform(common, (w, i) ->
         if(w <=> get(common, i + 1), -1, i + 1)), e -> e > 0)"""))
     shares = ends.withColumn("shares", F.expr("""transform(ends, (e, k) -> struct(
-        (e - coalesce(if(k > 0, get(ends, k - 1), 0), 0)) / n_words as p, ref_words[common[e - 1]] as q))"""))
-    other = "((n_words - size(common)) / n_words)"
-    by_word = F.expr(f"""aggregate(shares, 0D, (a, s) -> a + {_divergence('s.p', 's.q')} - s.q / 2)
-        + (1 - ref_other) / 2 + {_divergence(other, 'ref_other')}""")
-    by_common = F.expr(f"{_divergence('(size(common) / n_words)', '(1 - ref_other)')} + {_divergence(other, 'ref_other')}")
+        (e - coalesce(if(k > 0, get(ends, k - 1), 0), 0)) / n_words as p, common[e - 1] as word))"""))
+    references = bounded_broadcast(language_references(measured), materialize=True)
+    joined = _with_nearest_language(shares, references).join(references, "lang")
+    by_class = " + ".join(_divergence(f"({c} / chars)", f"ref_{c}") for c in SHARES)
+    by_word = F.expr(_word_divergence())
+    by_common = F.expr(f"{_divergence(FOUND_WORDS, '(1 - ref_other)')} + {_divergence(OTHER_WORDS, 'ref_other')}")
     far = lambda value: F.sqrt(F.greatest(value, F.lit(0.0)))
     limit = lambda chance: STYLE_DISTANCE + chance / F.sqrt("n_words")
-    return (shares.withColumn("class_distance", F.when(F.col("chars") >= MIN_CHARS, far(F.expr(by_class))))
+    return (joined.withColumn("class_distance", F.when(F.col("chars") >= MIN_CHARS, far(F.expr(by_class))))
             .withColumn("word_distance", F.when(F.col("n_words") >= MIN_HISTOGRAM_WORDS, far(by_word)))
             .withColumn("common_distance", F.when(F.col("n_words") >= MIN_HISTOGRAM_WORDS, far(by_common)))
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)

@@ -190,6 +190,18 @@ def test_tables_are_rejected_at_any_length(spark):
     assert [i for i in range(len(texts), len(rows)) if got[i].kept] == []
 
 
+def test_texts_without_a_language_are_judged_by_the_nearest(spark):
+    # Made-up prose in a frequent and a rare language, some of it without a label.
+    random = np.random.default_rng(4)
+    common = {"en": "the the of and to in is that it was".split(), "de": "der der die und ist nicht sich mit von zu".split()}
+    rows = [(i, prose(random, common["de" if i % 8 == 0 else "en"], 400), "de" if i % 8 == 0 else "en") for i in range(80)]
+    rows = [(i, t, None if i % 16 in (0, 1) else lang) for i, t, lang in rows]
+    got = by_id(quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert len(got) == 80 and all(r.kept for r in got.values())
+    alone = [(i, t, None) for i, t, _ in rows if i % 8]
+    assert quality.quality_verdicts(spark.createDataFrame(alone, "doc_id long, text string, lang string")).filter("kept").count() == 70
+
+
 @pytest.mark.skipif(not VOCABULARIES, reason="no vocabulary files")
 def test_packing_holds_every_token_once(docs, texts):
     from tokenizers import Tokenizer
