@@ -51,11 +51,29 @@ class RollingHash:
 
 
 def phrases(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Parse texts: for each phrase its text's number, first stretch, number of stretches less one, trigger and hash."""
-    parts = [(i, at, t[at:at + _PART_BYTES + length - 1]) for i, t in enumerate(texts)
-             for at in range(0, max(len(t) - length + 1, 0), _PART_BYTES)]
-    if not parts:
-        return tuple(np.empty(0, np.int64) for _ in range(5))
+    """Parse texts: for each phrase its text's number, first stretch, number of stretches less one, trigger and hash.
+
+    The parts of long texts are parsed a few at a time, so that a place among
+    them fits its bits and memory doesn't grow with the text.
+    """
+    most = min(1 << _PLACE_BITS, 2 * (_PART_BYTES + length))
+    step = min(_PART_BYTES, most - length + 1)
+    found, parts, room = [], [], most
+    for i, text in enumerate(texts):
+        for at in range(0, max(len(text) - length + 1, 0), step):
+            part = text[at:at + step + length - 1]
+            if len(part) > room:
+                found.append(_parse_parts(parts, length))
+                parts, room = [], most
+            parts.append((i, at, part))
+            room -= len(part)
+    if parts:
+        found.append(_parse_parts(parts, length))
+    return tuple(map(np.concatenate, zip(*found))) if found else tuple(np.empty(0, np.int64) for _ in range(5))
+
+
+def _parse_parts(parts: list[tuple[int, int, bytes]], length: int) -> tuple[np.ndarray, ...]:
+    """Phrases of some parts, each given with its text's number and its place there; together they have 2^24 bytes at most."""
     number, base, pieces = zip(*parts)
     data = np.frombuffer(b"".join(pieces), np.uint8)
     sizes = np.array([len(p) for p in pieces])

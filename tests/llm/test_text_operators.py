@@ -85,6 +85,21 @@ def test_repeats_are_removed_to_the_byte(docs, texts):
     assert repeats.remove_repeats(docs).columns == docs.columns
 
 
+def test_long_texts_are_parsed_at_the_same_triggers(monkeypatch):
+    # Made-up text, many times longer than the places that the fewer bits tell apart.
+    random = np.random.default_rng(6)
+    texts = [random.integers(97, 123, n, np.uint8).tobytes() for n in (30_000, 150, 700, 5_000)]
+
+    def triggers():
+        number, start, more, trigger, _ = repeats.phrases(texts)
+        return {(i, at): t for i, s, m, t in zip(*(c.tolist() for c in (number, start, more, trigger))) for at in range(s, s + m + 1)}
+
+    expected = triggers()
+    assert len(expected) == sum(max(len(t) - 199, 0) for t in texts)
+    monkeypatch.setattr(repeats, "_PLACE_BITS", 12)
+    assert triggers() == expected
+
+
 def test_archives_give_the_pages_back(spark, tmp_path):
     html = ["<p>one</p>", "<p>two</p>", "<p>one</p>", None, "", "é" * 900, "<p>one</p>"]
     pages = spark.createDataFrame([(i - 2, f"http://site.example/{i} x", h) for i, h in enumerate(html)],
