@@ -17,7 +17,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -52,15 +52,19 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes), bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, print): the SimHash of every text as a signed 64-bit number; null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, carried: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, print): the SimHash of every text as a signed 64-bit number; null text counts as empty.
+
+    Columns of whole numbers named in ``carried`` stand between the two.
+    """
+    names = ["doc_id", *carried, "print"]
 
     def prints(batches):
         for rows in slices(batches):
             found = np.array([simhash(t, shingle_words) for t in encoded(rows)], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(found)], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([*(rows.column(n) for n in names[:-1]), pa.array(found)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(prints, "doc_id long, print long")
+    return docs.select(F.col("doc_id").cast("long"), *carried, "text").mapInArrow(prints, ", ".join(f"{n} long" for n in names))
 
 
 def _crowded(prints: DataFrame) -> DataFrame:
@@ -99,6 +103,13 @@ def close_links(prints: DataFrame) -> DataFrame:
             .filter(F.expr(f"bit_count(a ^ b) <= {MAX_BITS}")))
 
 
+def _components(prints: DataFrame, first: Column) -> DataFrame:
+    """The component of every distinct fingerprint, by its root, and the aggregate ``first`` of its rows: (print, first, root)."""
+    distinct = checkpointed(prints.groupBy("print").agg(first.alias("first")))
+    roots = connected_components(close_links(distinct.select("print"))).withColumnRenamed("node", "print")
+    return distinct.join(roots, "print", "left").select("print", "first", F.coalesce("root", "print").alias("root"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Fingerprint and component of every document: (doc_id, fingerprint, component_id).
 
@@ -109,11 +120,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     and is linked like any other; repeated rows stay; no rows give no rows.
     """
     prints = checkpointed(fingerprints(docs))
-    distinct = checkpointed(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(close_links(distinct.select("print"))).withColumnRenamed("node", "print")
-    labelled = distinct.join(roots, "print", "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root"))
-    smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    labelled = _components(prints, F.min("doc_id"))
+    smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
     components = labelled.join(smallest, "root").select("print", "component_id")
     return prints.join(components, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
@@ -122,11 +130,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def one_per_group(docs: DataFrame) -> DataFrame:
     """Keep, of each group of near-duplicate documents, the one with the smallest doc_id; columns as given.
 
-    Of repeated rows with one doc_id a single one stays. Rows without a doc_id
-    can't be told apart and stay only as one row.
+    Rows are told apart by doc_id and text together, so different texts stay
+    even if they have no doc_id or share one. A row without a doc_id stands for
+    its group only if none has one. Of repeated rows a single one stays.
     """
-    kept = near_duplicates(docs).filter("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    key = F.xxhash64("doc_id", "text")
+    prints = checkpointed(fingerprints(docs.select("doc_id", "text", key.alias("key")), carried=("key",)))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    kept = _components(prints, first).groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.key").alias("_key"))
+    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -267,6 +267,17 @@ def test_fingerprints_a_few_bits_apart_are_linked(spark, docs, texts):
         assert all(find(signed(a)) == find(signed(b)) for b in prints if (a ^ b).bit_count() <= 3)
 
 
+def test_different_texts_stay_without_ids_of_their_own(spark):
+    # Made-up texts: four without an id, two that share one, a copy with an id, and a row that is there twice.
+    random = np.random.default_rng(8)
+    texts = [prose(random, ["the", "of"], 100) for _ in range(7)]
+    rows = [*((None, t) for t in texts[:4]), (5, texts[4]), (5, texts[5]), (7, texts[0]), (8, texts[6]), (8, texts[6])]
+    got = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.columns == ["doc_id", "text"]
+    expected = [*((None, t) for t in texts[1:4]), (5, texts[4]), (5, texts[5]), (7, texts[0]), (8, texts[6])]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.limit(0)
     for operator in (licenses.scan_licences, fingerprints.compare_with_edited, repeats.measure_repeats,
