@@ -93,13 +93,16 @@ class LanguageModel:
         count = np.diff(firsts, append=len(scores))
         best = totals.argmax(axis=1)
         labels = np.repeat(best, count)
-        # A run of words in another language pays only if it gains more than a switch costs. Where no run does,
-        # the single best language is the best path; elsewhere the path is searched word by word.
-        gains = scores - scores[np.arange(len(scores)), labels][:, None]
-        apart = np.repeat(np.arange(len(firsts)) * (2 * np.abs(gains).sum(axis=0).max() + 1), count)[:, None]
-        sums = np.cumsum(gains, axis=0) - apart
-        lowest = np.minimum.accumulate(sums - gains, axis=0)
-        mixed = np.maximum.reduceat((sums - lowest).max(axis=1), firsts) > SWITCH_PENALTY
+        # Neighbouring words in other languages, one or several, pay only if they gain more than one switch costs. Where
+        # they don't even if each word takes its best other language, the single best language is the best path;
+        # elsewhere the path is searched word by word.
+        gains = (scores - scores[np.arange(len(scores)), labels][:, None]).astype(np.float64)
+        gains[np.arange(len(scores)), labels] = gains.min()
+        gain = gains.max(axis=1)
+        apart = np.repeat(np.arange(len(firsts)) * (2 * np.abs(gain).sum() + 1), count)
+        sums = np.cumsum(gain) - apart
+        lowest = np.minimum.accumulate(sums - gain)
+        mixed = np.maximum.reduceat(sums - lowest, firsts) > SWITCH_PENALTY
         for k in np.flatnonzero(mixed):
             labels[firsts[k]:firsts[k] + count[k]] = best_path(scores[firsts[k]:firsts[k] + count[k]])
         return words, labels

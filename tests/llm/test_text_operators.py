@@ -157,6 +157,17 @@ def test_languages_of_held_out_documents_and_spans(spark, small_dir):
     assert {r.lang_pred for r in language.label_languages(docs.limit(3), nothing).collect()} == {"und"}
 
 
+def test_short_texts_in_two_languages_are_told_from_a_third():
+    # Made-up scores: each word gains less than a switch costs, both together gain more.
+    class Fixed(language.LanguageModel):
+        def word_scores(self, words):
+            return np.array([[0, 10, -100], [0, -100, 10], [0, 10, -100], [0, -1, -1]], np.float32)
+
+    _, labels = Fixed(["en", "fr", "de"], np.empty(0), np.empty(0)).spans(["mot wort", "mot word"])
+    assert language.SWITCH_PENALTY > 10 and labels.tolist()[:2] == [1, 2]
+    assert labels.tolist()[2:] == [1, 1]
+
+
 def test_scores_rest_on_exact_counts(docs, texts):
     got, counts, words = by_id(perplexity.score_documents(docs)), Counter(), {}
     for i, text in texts.items():
