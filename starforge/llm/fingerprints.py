@@ -21,37 +21,51 @@ from starforge.llm.text import mixed
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
+# Texts with up to so many different shingles keep all their hashes: an eighth of them would say too little.
+FEW_SHINGLES = 128
 HASH_BITS = 48
 # Documents that one sorted run holds.
 RUN_ROWS = 1_000
 
 
-def sketch(text: str, fraction: float = FRACTION) -> np.ndarray:
-    """Sorted distinct 48-bit shingle hashes below ``fraction`` of the range.
+def _below(hashes: np.ndarray, fraction: float) -> np.ndarray:
+    return hashes[:int(np.searchsorted(hashes, int(fraction * (1 << HASH_BITS))))]
+
+
+def sketch(text: str, fraction: float = FRACTION) -> tuple[np.ndarray, float]:
+    """Sorted distinct 48-bit shingle hashes below a fraction of the range, and that fraction.
 
     Shingles are five words in a row, A-Z in lower case, split at ASCII white
-    space; a shorter text is one shingle, a text without words has none. If no
-    hash is below the threshold the smallest one is kept, so that only texts
-    without words have an empty sketch.
+    space; a shorter text is one shingle, a text without words has none. Texts
+    with few shingles, or none below ``fraction``, keep all hashes (fraction 1),
+    so that only texts without words have an empty sketch.
     """
     words = text.encode("utf-8", "surrogatepass").lower().split()
     if not words:
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), 1.0
     single = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     width = min(SHINGLE_WORDS, len(words))
     hashes = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + single[i:i + len(hashes)]
     hashes = np.unique(mixed(hashes) >> np.uint64(64 - HASH_BITS))
-    return hashes[:max(1, int(np.searchsorted(hashes, int(fraction * (1 << HASH_BITS)))))]
+    kept = _below(hashes, fraction)
+    return (kept, fraction) if len(hashes) > FEW_SHINGLES and len(kept) else (hashes, 1.0)
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> tuple[float, float]:
-    """Estimated resemblance (shared of all shingles) and containment (shared of the smaller text's)."""
-    if not len(a) or not len(b):
-        return (1.0, 1.0) if len(a) == len(b) else (0.0, 0.0)
+def likeness(one: tuple[np.ndarray, float], other: tuple[np.ndarray, float]) -> tuple[float | None, float | None]:
+    """Estimated resemblance (shared of all shingles) and containment (shared of the smaller text's).
+
+    Both sketches count at the coarser of their fractions. What nothing is left
+    to tell from is None.
+    """
+    if not len(one[0]) or not len(other[0]):
+        return (1.0, 1.0) if len(one[0]) == len(other[0]) else (0.0, 0.0)
+    fraction = min(one[1], other[1])
+    a, b = (_below(hashes, fraction) for hashes, _ in (one, other))
     shared = len(np.intersect1d(a, b, assume_unique=True))
-    return shared / (len(a) + len(b) - shared), shared / min(len(a), len(b))
+    smaller, either = min(len(a), len(b)), len(a) + len(b) - shared
+    return shared / either if either else None, shared / smaller if smaller else None
 
 
 def as_text(hashes: np.ndarray) -> str:
@@ -81,7 +95,8 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     n_chars, edited_sha256, fingerprint, edited_fingerprint; near_edited and
     near_next: estimated resemblance to the edited copy and to the next
     document; held_by_edited and held_by_next: estimated containment of the
-    smaller text in the larger. A null text counts as empty, and two empty
+    smaller text in the larger, null if the smaller has too few shingles to tell.
+    A null text counts as empty, and two empty
     texts are alike; rows with equal doc_ids follow each other by text; a
     single document is its own next one; no rows give no rows.
     """
@@ -97,7 +112,7 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
         changed = sketch(edited)
         near, held = zip(likeness(own, changed), likeness(own, following[2]))
         return (doc_id, len(text), sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
-                as_text(own), as_text(changed), *near, *held)
+                as_text(own[0]), as_text(changed[0]), *near, *held)
 
     def walk(batches):
         last_run, before, out = None, None, []

@@ -69,6 +69,17 @@ def test_fingerprints_compare_neighbours(docs, texts, monkeypatch):
     assert np.mean([got[i].near_edited - got[i].near_next for i in range(40)]) > 0.15
 
 
+def test_short_passages_are_found_or_unknown():
+    # Made-up texts: passages of a longer one, and two short texts that share half their words.
+    random = np.random.default_rng(9)
+    words = prose(random, ["the", "of"], 3000).split()
+    whole = fingerprints.sketch(" ".join(words))
+    held = [fingerprints.likeness(fingerprints.sketch(" ".join(words[at:at + 10])), whole)[1] for at in range(0, 2000, 10)]
+    assert set(held) == {None, 1.0}
+    near, contained = fingerprints.likeness(*(fingerprints.sketch(" ".join(words[at:at + 24])) for at in (0, 12)))
+    assert (near, contained) == (8 / 32, 8 / 20)
+
+
 def test_repeats_are_removed_to_the_byte(docs, texts):
     for length in (200, 30):
         seen = Counter(t[i:i + length] for t in (x.encode() for x in texts.values()) for i in range(len(t) - length + 1))
