@@ -207,10 +207,10 @@ def test_quality_counts(docs, texts):
         assert not (got[i].base_failed and got[i].kept)
 
 
-def prose(random, common, n):
-    """Made-up text of n words, a third of them the given common ones."""
+def prose(random, common, n, share=0.35):
+    """Made-up text of n words, a share of them the given common ones."""
     rare = ["".join(random.choice(["an", "er", "on", "th", "re", "st", "il"], 3)) for _ in range(n)]
-    return " ".join(random.choice(common) if random.random() < 0.35 else w for w in rare)
+    return " ".join(random.choice(common) if random.random() < share else w for w in rare)
 
 
 def test_tables_are_rejected_at_any_length(spark):
@@ -218,9 +218,9 @@ def test_tables_are_rejected_at_any_length(spark):
     random = np.random.default_rng(3)
     common = "the the the of of and and to in a is that it was for on are as with by".split()
     sizes = [60, 80, 120, 250, 600, 2000] * 10
-    texts = [prose(random, common, n) for n in sizes]
+    texts = [prose(random, common, n, 0.2) for n in sizes]
     tables = [" ".join(w + (" |" if k % 9 == 0 else "") for k, w in enumerate(
-        w for w in prose(random, common, 2 * n).split() if w not in common or random.random() < 0.05)) for n in sizes[:6]]
+        w for w in prose(random, common, 2 * n, 0.2).split() if w not in common or random.random() < 0.05)) for n in sizes[:6]]
     rows = [(i, t, "en") for i, t in enumerate(texts + tables)]
     got = by_id(quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
     assert [i for i in range(len(texts)) if not got[i].kept] == []
@@ -232,7 +232,7 @@ def test_texts_without_a_language_are_judged_by_the_nearest(spark):
     random = np.random.default_rng(4)
     common = {"en": "the the of and to in is that it was".split(), "de": "der der die und ist nicht sich mit von zu".split()}
     rows = [(i, prose(random, common["de" if i % 8 == 0 else "en"], 400), "de" if i % 8 == 0 else "en") for i in range(80)]
-    rows = [(i, t, None if i % 16 in (0, 1) else lang) for i, t, lang in rows]
+    rows = [(i, t, None if i % 16 in (0, 1, 2, 3, 4, 5, 6, 7) else lang) for i, t, lang in rows]
     got = by_id(quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
     assert len(got) == 80 and all(r.kept for r in got.values())
     alone = [(i, t, None) for i, t, _ in rows if i % 8]
