@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.columns import exclude_values, replace_values
+from starforge.operators.similar import similar_texts
 from starforge.schemas import STAR
 from starforge.session import bounded_broadcast, run_folder
 from starforge.sources.sinks import write_parquet
@@ -51,6 +52,24 @@ def clean_country_temperatures(
     return replace_values(kept, "name", dict(aliases))
 
 
+def compared_name(name: str) -> Column:
+    """A country name as it is compared: upper case, without an addition in brackets."""
+    return F.trim(F.regexp_replace(F.upper(name), r"(?s)\(.*$", ""))
+
+
+def country_name_candidates(readings: DataFrame, countries: DataFrame) -> DataFrame:
+    """Dictionary names that an unmatched country of the temperature source may mean.
+
+    Every name is listed whose spelling is at most a quarter of its length away,
+    so that new aliases can be picked instead of searched for.
+    """
+    names = countries.select("code", "name", compared_name("name").alias("compared"))
+    unmatched = (readings.select("country").distinct()
+                 .join(countries.select("name"), F.upper("country") == F.col("name"), "left_anti")
+                 .select("country", compared_name("country").alias("read")))
+    return similar_texts(unmatched, names, "read", "compared").select("country", "code", "name", "distance")
+
+
 def build_dim_country(countries: DataFrame, temperatures: DataFrame) -> DataFrame:
     """Every dictionary country with the temperature whose name matches exactly."""
     temps = bounded_broadcast(temperatures.select(
@@ -63,6 +82,11 @@ def run_clean_country_temperatures(spark: SparkSession, data_dir: str) -> DataFr
     return clean_country_temperatures(Inputs(spark, data_dir).country_temperatures)
 
 
+def run_country_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return country_name_candidates(inputs.country_temperatures, inputs.country_codes)
+
+
 def country_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return build_dim_country(inputs.country_codes,
