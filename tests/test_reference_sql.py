@@ -4,7 +4,7 @@ import pytest
 
 from starforge.plans import (
     airports, analyses, approximate, arrivals, countries, demographics, dictionaries, exploration,
-    places, records, refresh, star, warehouse,
+    places, records, refresh, reports, star, warehouse,
 )
 from starforge.sources import labels
 from starforge.plans.reference_sql import available, reference_sql
@@ -82,6 +82,9 @@ JOBS = {
     "stay_length_by_origin_climate": analyses.run_stay_length_by_origin_climate,
     "airport_nearest_climate": places.run_airport_nearest_climate,
     "arrivals_by_state_climate": places.run_arrivals_by_state_climate,
+    "arrivals_rollup": reports.run_arrivals_rollup,
+    "unusual_arrival_days": reports.run_unusual_arrival_days,
+    "clustered_fact": reports.run_clustered_fact,
     "busiest_arrival_days": analyses.run_busiest_arrival_days,
 }
 
@@ -93,7 +96,8 @@ ODD = ["clean_arrivals", "arrivals_fact", "dim_us_state", "dim_country", "clean_
        "arrivals_month_over_month", "corrected_arrival_records", "missing_matrix",
        "missing_profile_us_airports", "check_columns", "label_dictionaries",
        "departure_gap_by_visa_type", "stay_length_by_origin_climate", "port_state_mismatch",
-       "dictionary_label_drift", "airport_nearest_climate", "arrivals_by_state_climate"]
+       "dictionary_label_drift", "airport_nearest_climate", "arrivals_by_state_climate",
+       "arrivals_rollup", "unusual_arrival_days", "clustered_fact"]
 
 
 def test_every_reference_sql_has_a_job():
