@@ -49,6 +49,8 @@ RAW_ARRIVALS_DDL = (
     "admnum double, fltno string, visatype string"
 )
 RAW_ARRIVALS = ddl_schema(RAW_ARRIVALS_DDL)
+# Some deliveries store every number of a form as a whole one.
+WHOLE_NUMBER_ARRIVALS = ddl_schema(RAW_ARRIVALS_DDL.replace("double", "bigint"))
 
 RAW_DEMOGRAPHICS_DDL = (
     "city string, state string, median_age double, male_population bigint, "

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from starforge.operators.validate import KeySet
 from starforge.plans.analyses import arrivals_by_port_and_day
@@ -20,14 +21,19 @@ from starforge.plans.arrivals import build_fact
 from starforge.schemas import RAW_ARRIVALS, STAR
 
 
-def arrival_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(RAW_ARRIVALS)
+def form_stream(spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The forms that land in a folder, as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing)
 
 
-def _start(writer, every: str | None) -> StreamingQuery | None:
+def arrival_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return form_stream(spark, landing, RAW_ARRIVALS, max_files_per_trigger)
+
+
+def start_stream(writer, every: str | None) -> StreamingQuery | None:
     """Start the query. Without ``every`` it processes everything that has
     landed and stops (returning None once done); with ``every`` (such as
     ``"1 minute"``) it keeps running on that interval and the running query is
@@ -61,7 +67,7 @@ def ingest_to_fact(
               .partitionBy("report_year", "report_month")
               .option("path", fact_path).option("checkpointLocation", checkpoint)
               .outputMode("append"))
-    return _start(writer, every)
+    return start_stream(writer, every)
 
 
 def read_stream_fact(spark: SparkSession, fact_path: str) -> DataFrame:
@@ -93,7 +99,7 @@ def maintain_port_daily_counts(
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _start(writer, every)
+    return start_stream(writer, every)
 
 
 def dedupe_stream(
@@ -113,4 +119,4 @@ def dedupe_stream(
     writer = (raw.dropDuplicates().writeStream.format("parquet")
               .option("path", out_path).option("checkpointLocation", checkpoint)
               .outputMode("append"))
-    return _start(writer, every)
+    return start_stream(writer, every)
