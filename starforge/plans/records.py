@@ -99,9 +99,14 @@ def returning_travellers(fact: DataFrame) -> DataFrame:
         .where(F.size("months") > 1))
 
 
-def run_returning_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat visitors among all arrival forms and the further forms of travellers who came back."""
+def fact_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows of all arrival forms and of the further forms of travellers who came back."""
     raw, bindings = model_inputs(spark, data_dir)
     more = spark.read.parquet(f"{data_dir}/return_arrivals.parquet")  # whole numbers where the others have doubles
     more = more.select(*[F.col(f.name).cast(f.dataType) for f in raw.schema])
-    return returning_travellers(build_fact(raw.unionByName(more), bindings))
+    return build_fact(raw.unionByName(more), bindings)
+
+
+def run_returning_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat visitors among all forms."""
+    return returning_travellers(fact_with_returns(spark, data_dir))
