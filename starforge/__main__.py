@@ -2,7 +2,7 @@
 
     spark-submit --py-files starforge.zip starforge/__main__.py refresh --data /feed --warehouse /star --month apr16
     spark-submit --py-files starforge.zip starforge/__main__.py star --data /feed --warehouse /star
-    spark-submit --py-files starforge.zip starforge/__main__.py checks --data /feed --suite checks.json
+    spark-submit --py-files starforge.zip starforge/__main__.py checks --warehouse /star --suite checks.json
 
 ``spark.checkpoint.dir`` must name storage shared by all executors.
 """
@@ -26,8 +26,11 @@ def main(argv: list[str] | None = None) -> int:
     s = sub.add_parser("star", help="build and store all eight star tables")
     s.add_argument("--data", required=True)
     s.add_argument("--warehouse", required=True)
-    c = sub.add_parser("checks", help="run a check suite over the star tables of a data folder")
-    c.add_argument("--data", required=True)
+    c = sub.add_parser("checks", help="run a check suite over star tables and fail if a check does")
+    checked = c.add_mutually_exclusive_group(required=True)
+    checked.add_argument("--data", help="folder of input tables, from which the star is built")
+    checked.add_argument("--warehouse", help="folder of stored star tables")
+    checked.add_argument("--database", help="catalog database with loaded star tables")
     c.add_argument("--suite", help="JSON file {name: {sql, expected_result}}; default: not-empty checks")
     args = parser.parse_args(argv)
 
@@ -49,11 +52,17 @@ def main(argv: list[str] | None = None) -> int:
         write_star(spark, args.data, args.warehouse)
     else:
         from starforge.operators.quality import default_suite, load_suite, require_passed, run_checks
-        from starforge.plans.star import star_with_dates
+        from starforge.plans.star import read_star, star_with_dates
+        from starforge.plans.warehouse import check_loaded
         from starforge.schemas import STAR_TABLES
 
         suite = load_suite(args.suite) if args.suite else default_suite(STAR_TABLES)
-        require_passed(run_checks(spark, suite, star_with_dates(spark, args.data))).show(truncate=False)
+        if args.database:
+            report = check_loaded(spark, args.database, suite)
+        else:
+            report = run_checks(spark, suite, star_with_dates(spark, args.data) if args.data else read_star(spark, args.warehouse))
+        report.show(truncate=False)
+        require_passed(report)
     return 0
 
 

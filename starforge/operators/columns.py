@@ -49,14 +49,6 @@ def bulk_cast(df: DataFrame, columns: Iterable[str], type_name: str | DataType)
     return df.withColumns({c: F.col(c).try_cast(type_name) for c in columns})
 
 
-def keep_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)
-
-
-def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.drop(*columns)
-
-
 def select_by_suffix(df: DataFrame, suffix: str) -> list[str]:
     """Names of the columns ending in ``suffix`` (such as ``_date``), in order."""
     return [c for c in df.columns if c.endswith(suffix)]
@@ -66,14 +58,6 @@ def require_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.dropna(how="any", subset=list(columns))
 
 
-def predicate_filter(df: DataFrame, *conditions: Column) -> DataFrame:
-    """Keep rows meeting every condition (a NULL condition drops the row)."""
-    cond = F.lit(True)
-    for c in conditions:
-        cond = cond & c
-    return df.where(cond)
-
-
 def exclude_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:
     """``NOT IN`` a literal list. Rows whose value is NULL are dropped as well."""
     return df.where(~F.col(column).isin(list(values)))

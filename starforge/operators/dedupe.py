@@ -14,28 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def grouped_mean(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
     """Mean of the non-NULL values per key."""
     return df.groupBy(*keys).agg(F.avg(value).alias(alias))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    return df.distinct()
-
-
 def union_distinct(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack same-shaped frames by column name and remove duplicates once."""
     return reduce(lambda a, b: a.unionByName(b), frames).distinct()
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: the smallest by the remaining columns in order, NULLs first.
 
@@ -140,10 +128,6 @@ def summarize_groups(
     return df.groupBy(*keys).agg(*aggs)
 
 
-def sort_rows(df: DataFrame, *order: Column | str) -> DataFrame:
-    return df.orderBy(*order)
-
-
 def preview_rows(df: DataFrame, n: int = 10, order: Sequence[str] | None = None) -> DataFrame:
     """First ``n`` rows by ``order`` (default: all columns, NULLs first), as a top-k."""
     order = list(order or df.columns)

@@ -10,15 +10,6 @@ from pyspark.sql import functions as F
 from starforge.session import bounded_broadcast, bounded_broadcasts
 
 
-def left_enrich(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Left equi-join; misses give NULL and repeated right keys repeat left rows.
-
-    The right side is broadcast only when its size is proven small.
-    """
-    r = bounded_broadcast(right)
-    return left.join(r, left[left_key] == r[right_key], "left")
-
-
 def role_side(dim: DataFrame, fact_key: str, dim_key: str, columns: Mapping[str, str]) -> DataFrame:
     """The dimension columns one role needs, keyed for the join."""
     return dim.select(F.col(dim_key).alias(f"__{fact_key}_key"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions import region_suffix
+from starforge.functions import max_length_ok, region_suffix
+from starforge.operators.columns import require_not_null
 from starforge.operators.dedupe import dedupe_by_key, dedupe_keep_last
 from starforge.operators.validate import dictionary_filter, dictionary_keys
 from starforge.schemas import STAR
@@ -22,9 +23,7 @@ def us_only(airports: DataFrame) -> DataFrame:
 
 def usable(airports: DataFrame) -> DataFrame:
     """Local code, name and region present, and a local code of at most five characters."""
-    return airports.where(F.col("local_code").isNotNull() & F.col("name").isNotNull()
-                          & F.col("iso_region").isNotNull()
-                          & (F.length("local_code") <= 5))
+    return require_not_null(airports, ["local_code", "name", "iso_region"]).where(max_length_ok("local_code", 5))
 
 
 def one_per_code(airports: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.columns import exclude_values, replace_values
+from starforge.operators.columns import exclude_values, replace_values, require_not_null
+from starforge.operators.dedupe import grouped_mean
 from starforge.operators.similar import similar_texts
 from starforge.schemas import STAR
 from starforge.session import bounded_broadcast, run_folder
@@ -44,9 +45,7 @@ def clean_country_temperatures(
     name is upper-cased, the ``dropped`` names are removed, and then each
     remaining name is replaced once by ``aliases``.
     """
-    means = (readings.where(F.col("average_temperature").isNotNull())
-             .groupBy("country")
-             .agg(F.avg("average_temperature").alias("avg_temp_cels"))
+    means = (grouped_mean(require_not_null(readings, ["average_temperature"]), ["country"], "average_temperature", "avg_temp_cels")
              .select(F.upper("country").alias("name"), "avg_temp_cels"))
     kept = exclude_values(means, "name", list(dropped))
     return replace_values(kept, "name", dict(aliases))

@@ -7,8 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions import percent_of_total, round_to_decimal
-from starforge.operators.dedupe import pivot_measures
+from starforge.functions import apply_to_columns, percent_of_total, round_to_decimal, upper_key
+from starforge.operators.columns import select_by_suffix, select_mapped, select_mapped_cast
+from starforge.operators.dedupe import pivot_measures, summarize_groups
+from starforge.operators.validate import dictionary_keys, rule_flags
 from starforge.schemas import STAR
 from starforge.session import run_folder
 from starforge.sources.sinks import write_parquet
@@ -23,26 +25,22 @@ RACES = {
     "White": "white",
 }
 
+# Columns of the source with their clean names and types, in order.
+CLEAN_COLUMNS = {
+    "city": ("city", "string"), "state": ("us_state_name", "string"), "median_age": ("median_age", "float"),
+    "male_population": ("male_count", "int"), "female_population": ("female_count", "int"),
+    "total_population": ("total_population", "bigint"), "number_of_veterans": ("veteran_count", "int"),
+    "foreign_born": ("foreigner_count", "int"), "average_household_size": ("avg_household_size", "float"),
+    "state_code": ("us_state_code", "string"), "race": ("race", "string"), "count": ("race_count", "bigint"),
+}
+
 CITY_FIGURES = ["median_age", "male_count", "female_count", "total_population",
                 "veteran_count", "foreigner_count", "avg_household_size"]
 
 
 def clean_demographics(raw: DataFrame) -> DataFrame:
     """Rename and type the twelve columns; only the state code is changed (upper-cased)."""
-    return raw.select(
-        F.col("city"),
-        F.col("state").alias("us_state_name"),
-        F.col("median_age").try_cast("float").alias("median_age"),
-        F.col("male_population").try_cast("int").alias("male_count"),
-        F.col("female_population").try_cast("int").alias("female_count"),
-        F.col("total_population").try_cast("bigint").alias("total_population"),
-        F.col("number_of_veterans").try_cast("int").alias("veteran_count"),
-        F.col("foreign_born").try_cast("int").alias("foreigner_count"),
-        F.col("average_household_size").try_cast("float").alias("avg_household_size"),
-        F.upper("state_code").alias("us_state_code"),
-        F.col("race"),
-        F.col("count").try_cast("bigint").alias("race_count"),
-    )
+    return apply_to_columns(select_mapped_cast(raw, CLEAN_COLUMNS), ["us_state_code"], upper_key)
 
 
 def city_rows(clean: DataFrame) -> DataFrame:
@@ -67,19 +65,12 @@ def build_dim_us_state(clean: DataFrame) -> DataFrame:
     skipped; a measure NULL in every city stays NULL.
     """
     cities = city_rows(clean)
-    counts = ["male", "female", "veteran", "foreigner", *RACES.values()]
-    sums = [F.sum("male_count").cast("int").alias("male_count"),
-            F.sum("female_count").cast("int").alias("female_count"),
-            F.sum("total_population").cast("bigint").alias("total_population"),
-            F.sum("veteran_count").cast("int").alias("veteran_count"),
-            F.sum("foreigner_count").cast("int").alias("foreigner_count"),
-            *[F.sum(f"{p}_count").cast("int").alias(f"{p}_count") for p in RACES.values()]]
-    means = [round_to_decimal(F.avg(f"{p}_pct")).alias(f"{p}_pct") for p in counts]
-    return (cities.groupBy("us_state_code", "us_state_name")
-            .agg(*sums, *means,
-                 F.avg("median_age").cast("float").alias("median_age"),
-                 F.avg("avg_household_size").cast("float").alias("avg_household_size"))
-            .select(*STAR["dim_us_state"].fieldNames()))
+    shares = select_by_suffix(cities, "_pct")
+    states = summarize_groups(
+        cities, ["us_state_code", "us_state_name"],
+        sums={**dict.fromkeys(select_by_suffix(cities, "_count"), "int"), "total_population": "bigint"},
+        means={**dict.fromkeys(shares, "double"), "median_age": "float", "avg_household_size": "float"})
+    return apply_to_columns(states, shares, round_to_decimal).select(*STAR["dim_us_state"].fieldNames())
 
 
 def run_clean_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +99,10 @@ def validated_demographics(raw: DataFrame, states: DataFrame) -> DataFrame:
 
     Codes must match exactly; the share of rows removed is logged.
     """
-    known = raw.join(states.select(F.col("code").alias("state_code")), "state_code", "left_semi")
-    before, after = raw.count(), known.count()
-    logging.getLogger(__name__).info("removed %.2f%% of %d demographic rows", 100 * (before - after) / max(before, 1), before)
-    return known.select(*[F.col(c).alias(name) for c, name in ANALYSIS_NAMES.items()])
+    flagged = rule_flags(raw, {"state_code": dictionary_keys(states, "code")}, ["state_code"])
+    rows, known = flagged.agg(F.count(F.lit(1)), F.count_if("__ok_state_code")).first()
+    logging.getLogger(__name__).info("removed %.2f%% of %d demographic rows", 100 * (rows - known) / max(rows, 1), rows)
+    return select_mapped(flagged.where("__ok_state_code"), ANALYSIS_NAMES)
 
 
 def run_validated_demographics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.dedupe import union_distinct
 from starforge.schemas import STAR
 from starforge.session import run_folder
 from starforge.sources.readers import DICTIONARY_BINDINGS, dictionary_registry
@@ -53,10 +54,7 @@ def all_dictionary_keys(inputs: Inputs) -> DataFrame:
         t = inputs.table(name)
         frames.append(t.select(F.lit(name).alias("dictionary"),
                                F.col(t.columns[0]).cast("string").alias("key")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionAll(f)
-    return out.distinct()
+    return union_distinct(frames)
 
 
 def run_dictionary_keys(spark: SparkSession, data_dir: str) -> DataFrame:

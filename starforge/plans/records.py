@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.plans.arrivals import build_fact, model_inputs
+from starforge.operators.columns import bulk_cast
 from starforge.operators.dedupe import duplicate_rows
 from starforge.sources.tables import Inputs
 
@@ -103,8 +104,8 @@ def fact_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows of all arrival forms and of the further forms of travellers who came back."""
     raw, bindings = model_inputs(spark, data_dir)
     more = spark.read.parquet(f"{data_dir}/return_arrivals.parquet")  # whole numbers where the others have doubles
-    more = more.select(*[F.col(f.name).cast(f.dataType) for f in raw.schema])
-    return build_fact(raw.unionByName(more), bindings)
+    numbers = [f.name for f in raw.schema if f.dataType.typeName() == "double"]
+    return build_fact(raw.unionByName(bulk_cast(more, numbers, "double")), bindings)
 
 
 def run_returning_travellers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.columns import rename_by_name
 from starforge.operators.quality import Check, run_checks
 from starforge.plans.star import star_with_dates
 from starforge.schemas import STAR_TABLES
-from starforge.session import run_folder
+from starforge.session import checkpointed, run_folder
 from starforge.sources.readers import read_text_fields
 from starforge.sources.sinks import (
     create_star_schema,
@@ -40,10 +41,12 @@ def _month_facts(fact: DataFrame, month: tuple[int, int] | None) -> DataFrame:
 
 def export_to_catalog(
     spark: SparkSession, tables: Mapping[str, DataFrame], database: str, location: str,
-    create: bool = True, month: tuple[int, int] | None = None,
+    create: bool = False, month: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Load the star into catalog tables; return (table_name, mode, rows) after the load.
 
+    ``create`` first drops the tables and makes them anew, for a first load.
+
     Dimensions are replaced; facts are appended, only those of report
     ``month`` (year, month) when given.
     """
@@ -78,13 +81,15 @@ def load_dictionary_table(spark: SparkSession, csv_path: str, table: str) -> Non
 def check_loaded(spark: SparkSession, database: str, suite: Sequence[Check]) -> DataFrame:
     """Run a check suite over the tables loaded into ``database``: (name, expected_result, actual, passed).
 
-    Queries may name the tables with or without the schema ``public``, and the
-    fact as ``arrivals_fact`` too. Pass the report to ``require_passed`` to fail
-    a run on it.
+    Queries may name the tables with or without the database. Pass the report
+    to ``require_passed`` to fail a run on it.
     """
-    tables = {t: spark.table(qualified(database, t)) for t in STAR_TABLES}
-    report = run_checks(spark, suite, {**tables, "arrivals_fact": tables["fact_immigration"]})
-    return report.withColumnRenamed("expected", "expected_result")
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return rename_by_name(run_checks(spark, suite), {"expected": "expected_result"})
+    finally:
+        spark.catalog.setCurrentDatabase(before)
 
 
 def export_to_jdbc(
@@ -102,7 +107,13 @@ def export_to_jdbc(
 
 
 def run_export_star_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star of a data folder and load it into a new catalog database."""
+    """Load the star of a data folder into a new catalog database: earlier months' facts first, then the latest month as each run does."""
     tables = star_with_dates(spark, data_dir)
-    location = run_folder(spark, "warehouse")
-    return export_to_catalog(spark, tables, new_database_name(), location)
+    fact = checkpointed(tables["fact_immigration"])
+    latest = fact.agg(F.max(F.struct("report_year", "report_month"))).first()[0]
+    database, location = new_database_name(), run_folder(spark, "warehouse")
+    create_star_schema(spark, database, location)
+    if latest:
+        earlier = (F.col("report_year") != latest[0]) | (F.col("report_month") != latest[1])
+        load_append(spark, fact.where(earlier), qualified(database, "fact_immigration"))
+    return export_to_catalog(spark, {**tables, "fact_immigration": fact}, database, location, month=latest)

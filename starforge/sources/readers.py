@@ -18,9 +18,14 @@ MONTH_TOKENS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "
 
 def read_text_fields(
     spark: SparkSession, path: str, sep: str = ",", header: bool = True, escape: str = '"', infer: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read delimited text, every field as text unless types are inferred; outer blanks stay."""
-    return (spark.read.option("header", header).option("sep", sep)
+    """Read delimited text, every field as text unless types are inferred; outer blanks stay.
+
+    A quoted field may hold line breaks. That keeps one task from starting in
+    the middle of a file: turn ``multi_line`` off for large files without any.
+    """
+    return (spark.read.option("header", header).option("sep", sep).option("multiLine", multi_line)
             .option("escape", escape).option("mode", "PERMISSIVE").option("inferSchema", infer)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
@@ -32,6 +37,7 @@ def read_delimited(
     sep: str = ",",
     header: bool = True,
     escape: str = '"',
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read delimited text with a header.
 
@@ -41,7 +47,7 @@ def read_delimited(
     does not parse becomes NULL). Empty fields are NULL; outer blanks and
     text such as ``NA`` stay part of the value. Without a schema, types are inferred as a one-off.
     """
-    raw = read_text_fields(spark, path, sep, header, escape, infer=schema is None)
+    raw = read_text_fields(spark, path, sep, header, escape, infer=schema is None, multi_line=multi_line)
     if schema is None:
         return raw
     by_lower = {c.lower(): c for c in raw.columns}

@@ -56,16 +56,6 @@ def write_csv(df: DataFrame, path: str, header: bool = False, sep: str = ",") ->
      .csv(path))
 
 
-def write_by_extension(df: DataFrame, path: str) -> None:
-    """Pick the writer from the path's extension (``.parquet`` or ``.csv``)."""
-    if path.rstrip("/").endswith(".csv"):
-        write_csv(df, path)
-    elif path.rstrip("/").endswith(".parquet"):
-        write_parquet(df, path)
-    else:
-        raise ValueError(f"unsupported output extension for {path}")
-
-
 def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 

@@ -147,6 +147,11 @@ def test_check_suite_runs_all_and_raises_once(spark, tmp_path):
     with pytest.raises(DataQualityError) as err:
         require_passed(report)
     assert "t_empty" in str(err.value) and "t_sql" in str(err.value)
+    # Fractions count, and tables of an earlier suite are gone.
+    fractions = [Check("near", 1, "SELECT 1.9"), Check("same", 1, "SELECT 1.0D"), Check("nan", 1, "SELECT double('NaN')"), Check("gone", 1, "SELECT COUNT(*) FROM t_full"),
+                 Check("quoted", 1, "SELECT count(*) FROM PUBLIC.t WHERE 'public.t' = concat('public', '.t')")]
+    assert {r["name"]: (r["actual"], r["passed"]) for r in run_checks(spark, fractions, {"t": full}).collect()} == {
+        "near": (1, False), "same": (1, True), "nan": (None, False), "gone": (None, False), "quoted": (1, True)}
     bad = tmp_path / "suite.json"
     bad.write_text("{not json")
     with pytest.raises(ValueError):
@@ -210,7 +215,7 @@ def test_inline_keys_survive_quotes_backslashes_and_accents(spark):
 def test_small_column_and_row_operators(spark):
     from starforge.functions import apply_to_columns, upper_key
     from starforge.operators.columns import (
-        bulk_cast, predicate_filter, require_not_null, select_by_suffix, select_mapped,
+        bulk_cast, require_not_null, select_by_suffix, select_mapped,
         select_mapped_cast,
     )
     from starforge.operators.dedupe import grouped_mean, pivot_measures, union_distinct
@@ -225,7 +230,6 @@ def test_small_column_and_row_operators(spark):
         (False, 1.5), (True, 0), (True, 0)]
     assert [f.dataType.simpleString() for f in bulk_cast(df, ["n"], "int").schema.fields][1] == "int"
     assert require_not_null(df, ["t"]).count() == 2
-    assert predicate_filter(df, F.col("k") == "a", F.col("t").isNotNull()).count() == 2
     upper = apply_to_columns(df, ["k", "t"], upper_key)
     assert sorted((r["k"], r["t"] or "") for r in upper.collect()) == [("A", "X"), ("A", "Y"), ("B", "")]
     twice = union_distinct([df, df, df.limit(1)])
@@ -239,3 +243,16 @@ def test_small_column_and_row_operators(spark):
         {"Asian": "asian", "White": "white", "American Indian and Alaska Native": "indian"},
         {"n": "count"}).collect()}
     assert piv == {"c1": (7, None, None), "c2": (None, 1, None)}
+
+
+def test_text_with_line_breaks_quotes_and_commas_comes_back(spark, tmp_path):
+    from starforge.sources.readers import read_csv, read_delimited
+    from starforge.sources.sinks import write_csv
+
+    # Made-up descriptions that hold every character with a meaning in delimited text.
+    rows = [("1", 'a\nb'), ("2", 'say "x, y"\r\n'), ("3", ";,\"\n\n,"), ("4", None), ("5", " outer ")]
+    df = spark.createDataFrame(rows, "code string, description string")
+    for sep, read in ((",", read_csv), (";", lambda *a: read_delimited(*a, sep=";"))):
+        path = str(tmp_path / f"text{ord(sep)}.csv")
+        write_csv(df, path, header=True, sep=sep)
+        assert sorted(map(tuple, read(spark, path, df.schema).collect())) == rows
