@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.text import slices
+from starforge.llm.text import keeps_columns, row_key, slices
 
 # Trigrams are hashed into so many cells for each language, which bounds the model.
 CELLS = 1 << 16
@@ -202,14 +202,17 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+@keeps_columns
 def with_known_language(docs: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Keep documents of which at least half the letters are in one language; columns as given.
 
     The languages are learned from the documents' own labels. Texts without a
-    letter go, and so do texts that change languages throughout.
+    letter go, and so do texts that change languages throughout. Each row is
+    judged by its own text, whatever its doc_id.
     """
-    found = label_languages(docs, learn_languages(docs)).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_share))
-    return docs.join(found.select(F.col("doc_id").alias("kept_id")).distinct(), docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
+    found = label_languages(docs.select(row_key().alias("doc_id"), "text"), learn_languages(docs))
+    kept = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_share)).select(F.col("doc_id").alias("kept")).distinct()
+    return docs.withColumn("key", row_key()).join(kept, F.col("key") == F.col("kept"), "left_semi").drop("key")
 
 
 def run_language_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.text import keeps_columns, row_key
 from starforge.session import bounded_broadcast, checkpointed
 
 MIN_WORDS = 50
@@ -152,10 +153,13 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
                     "class_distance", "word_distance"))
 
 
+@keeps_columns
 def good_documents(docs: DataFrame) -> DataFrame:
-    """Keep the documents with a good verdict; columns as given."""
-    kept = quality_verdicts(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
+    """Keep the documents with a good verdict; columns as given. Each row is judged by its own text, whatever its doc_id."""
+    verdicts = quality_verdicts(docs.select(row_key().alias("doc_id"), "text", "lang"))
+    # Equal texts under one doc_id may have different languages; one good verdict keeps them.
+    kept = verdicts.filter("kept").select(F.col("doc_id").alias("kept")).distinct()
+    return docs.withColumn("key", row_key()).join(kept, F.col("key") == F.col("kept"), "left_semi").drop("key")
 
 
 def run_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.llm.text import encoded, mixed, slices
+from starforge.llm.text import encoded, keeps_columns, mixed, slices
 from starforge.session import checkpointed
 
 LENGTH = 200
@@ -213,6 +213,7 @@ def measure_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
+@keeps_columns
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The documents without their repeats; columns as given.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starforge.llm.components import connected_components
-from starforge.llm.text import encoded, slices
+from starforge.llm.text import encoded, keeps_columns, row_key, slices
 from starforge.session import checkpointed
 
 SHINGLE_WORDS = 3
@@ -127,6 +127,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+@keeps_columns
 def one_per_group(docs: DataFrame) -> DataFrame:
     """Keep, of each group of near-duplicate documents, the one with the smallest doc_id; columns as given.
 
@@ -134,7 +135,7 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     even if they have no doc_id or share one. A row without a doc_id stands for
     its group only if none has one. Of repeated rows a single one stays.
     """
-    key = F.xxhash64("doc_id", "text")
+    key = row_key()
     prints = checkpointed(fingerprints(docs.select("doc_id", "text", key.alias("key")), carried=("key",)))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
     kept = _components(prints, first).groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.key").alias("_key"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Text that one vectorised step looks at: large enough to keep numpy busy, small
 # enough that its 8-byte work arrays stay far below an executor's memory.
@@ -17,6 +19,26 @@ BLOCK_BYTES = 1 << 20
 KEPT_WORDS = 400_000
 
 
+def keeps_columns(operate: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator that returns documents with their columns see only the ones it knows by name.
+
+    The others have neutral names meanwhile, so none can clash with its own.
+    """
+
+    @wraps(operate)
+    def apply(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        known = ("doc_id", "text", "lang")
+        named = docs.toDF(*[c if c in known else f"given_{i}" for i, c in enumerate(docs.columns)])
+        return operate(named, *args, **kwargs).toDF(*docs.columns)
+
+    return apply
+
+
+def row_key() -> Column:
+    """Tells documents apart by id and text together: ids may be missing or shared."""
+    return F.xxhash64("doc_id", "text")
+
+
 def slices(batches, column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of rows with about ``size`` bytes of text; a longer text stands alone."""
     for batch in batches:
