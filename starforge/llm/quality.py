@@ -2,8 +2,9 @@
 
 Two histograms of every document are compared with those of all documents in
 its language by Jensen-Shannon distance: how its characters divide into
-classes, and how often it uses each of the language's common words and others. Ordinary prose is
-close to both; tables, shouting, symbol noise and the like are far from one.
+classes, and how often it uses each of the language's common words and others.
+Common words are learned from the documents, so any language can be judged.
+Ordinary prose is close to both; tables, shouting, symbol noise and the like are far from one.
 Everything runs as DataFrame expressions, without Python on the executors.
 """
 
@@ -29,13 +30,10 @@ WORD_CHANCE, COMMON_CHANCE = 3.0, 0.6
 MIN_CHARS = 200
 MIN_HISTOGRAM_WORDS = 50
 
-# Frequent function words of several languages; a language's reference shows which it uses.
-COMMON_WORDS = """
-a an and are as at be by for from has have he in is it not of on or that the this to was were which with you
-au aux avec ce dans de des du elle en est et il la le les ne nous ou par pas pour que qui se sur un une vous
-al como con del el ella es lo los las mas mi no para pero por se si su sus y
-als auch auf aus bei das dem den der des die ein eine er für ich im ist mit nicht sich sie sind und von war wie zu
-""".split()
+# A language's common words are those that make up this share of its words at least, so it has 250 at most. They are
+# looked for in languages with this share of all words at least, so 10,000 at most; references cover every language.
+COMMON_SHARE = 1 / 250
+LANGUAGE_SHARE = 1 / 10_000
 
 SPACE = "[ \\t-\\r]"
 # Character classes as patterns of everything outside them; what none holds is letters of any script.
@@ -52,8 +50,19 @@ KEYS = """if(size(array_distinct(windows)) = size(windows), array(),
     sort_array(transform(windows, (x, i) -> (x & ~low) | (i + 1))))"""
 
 
-def measures(docs: DataFrame) -> DataFrame:
-    """Counts of every document: words, their characters, symbols, repeats, character classes and common words."""
+def common_words(docs: DataFrame) -> list[str]:
+    """The common words of all languages, in lower case, counted over all documents; only words of nothing but letters."""
+    words = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.explode(F.split(F.lower("text"), f"{SPACE}+")).alias("word"))
+    counts = words.filter("word != ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    large = totals.filter(F.col("total") >= LANGUAGE_SHARE * totals.agg(F.sum("total")).scalar())
+    common = counts.join(F.broadcast(large), "lang").filter(
+        (F.col("n") >= COMMON_SHARE * F.col("total")) & F.col("word").rlike("^\\p{L}+$"))
+    return sorted(r["word"] for r in common.select("word").distinct().collect())
+
+
+def measures(docs: DataFrame, listed: list[str]) -> DataFrame:
+    """Counts of every document: words, their characters, symbols, repeats, character classes and which of the ``listed`` words it has."""
     split = docs.select(F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("lang"),
                         F.coalesce("text", F.lit("")).alias("text")).select(
         "*", F.filter(F.split("text", f"{SPACE}+"), lambda w: w != "").alias("words"),
@@ -69,7 +78,7 @@ def measures(docs: DataFrame) -> DataFrame:
         (i > 0 and (x & ~low) = (get(keys, i - 1) & ~low)) or coalesce((x & ~low) = (get(keys, i + 1) & ~low), false)),
         x -> x & low))"""))
     repeated = F.expr("aggregate(transform(hits, (x, i) -> if(i = 0, 3L, least(3L, x - get(hits, i - 1)))), 0L, (a, b) -> a + b)")
-    common = F.sort_array(F.filter(F.transform("words", F.lower), lambda w: w.isin(COMMON_WORDS)))
+    common = F.sort_array(F.filter(F.transform("words", F.lower), lambda w: w.isin(listed)))
     whole = [F.col(c).cast("long") for c in ("n_words", "word_chars")]
     return hits.select(
         "doc_id", "lang", *whole, F.col("symbols").cast("long").alias("n_symbols"), F.col("n_dup_lines").cast("long"),
@@ -128,7 +137,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     empty language is judged by the nearest of the others' languages; if none
     has a language, all are taken as one. Repeated rows stay.
     """
-    measured = checkpointed(measures(docs))
+    measured = checkpointed(measures(docs, common_words(docs)))
     # Common words come sorted: a word's count is the distance between the ends of neighbouring runs.
     ends = measured.withColumn("ends", F.expr("""filter(transform(common, (w, i) ->
         if(w <=> get(common, i + 1), -1, i + 1)), e -> e > 0)"""))
