@@ -1,47 +1,34 @@
 """Licence notices in documents, found through a positional index of rare words.
 
-The index knows where each licence template has its rarest words, by their
-document frequency over the whole corpus. A rare word of a file that stands at
-position p in the file and q in a template proposes that the template begins at
-p - q. Proposals on which enough rare words agree are verified: the template's
-key phrase must stand there, word for word.
+The index knows every place of every word in the licence texts, and how rare the
+word is in the corpus. Of the words that a file shares with a licence text, the
+rarest are looked up: one at position p in the file and q in the licence text
+proposes that the text begins at p - q. Where enough of them agree, the key
+phrases are verified: they must stand there, word for word. Other words may be
+changed, added or missing.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.licence_texts import NOTICES
 from starforge.llm.text import encoded, slices
 
 # Phrases whose every place counts, with the label each gives.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Notices as (label, text); the part between asterisks is the key phrase that must stand word for word.
-NOTICES = [
-    ("apache-2.0", "licensed under the *apache license version 2*"),
-    ("bsd", "*redistribution and use in source and binary forms* with or without modification are permitted"),
-    ("cc-by-nc", "licensed under *cc by nc*"),
-    ("cc-by-sa", "licensed under *cc by sa*"),
-    ("cc0", "to the extent possible under law the author has *waived all copyright* and related rights"),
-    ("gpl-2.0", "licensed under the gnu *general public license version 2*"),
-    ("gpl-3.0", "licensed under the gnu *general public license version 3*"),
-    ("isc", "*permission to use copy modify and or distribute this software* for any purpose"),
-    ("lgpl", "under the terms of the gnu *lesser general public license*"),
-    ("mit", "released under the *mit license*"),
-    ("mit", "*permission is hereby granted free of charge* to any person obtaining a copy of this software"),
-    ("mpl-2.0", "subject to the terms of the *mozilla public license* v 2 0"),
-    ("unlicense", "this is free and unencumbered software *released into the public domain*"),
-]
-
-# Rare words per template that the index looks up, and how many of them must agree on the place.
-RARE_WORDS = 3
-AGREEING = 2
+# Rare words that are looked up for each file and licence text, how many of them must agree on the place, and how many
+# words a key phrase may be away from where they expect it, for words that were added or left out before it.
+RARE_WORDS = 8
+AGREEING = 3
+SHIFT = 8
 
 # Makes every ASCII byte but letters and digits a blank and A-Z lower case; bytes of other characters stay.
 _WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
@@ -56,8 +43,7 @@ def licence_words(text: bytes) -> list[bytes]:
 class Template:
     label: str
     words: tuple[bytes, ...]
-    key_start: int
-    key: tuple[bytes, ...]
+    keys: tuple[tuple[int, tuple[bytes, ...]], ...]  # where each key phrase begins, and its words
     phrase: bool
 
 
@@ -65,8 +51,13 @@ def templates(phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]]
     """Templates of the phrases (all key phrase) and of the notices."""
     out = []
     for label, text, phrase in [(v, f"*{k}*", True) for k, v in phrases.items()] + [(*n, False) for n in notices]:
-        before, key, after = (tuple(licence_words(part.encode())) for part in text.split("*"))
-        out.append(Template(label, before + key + after, len(before), key, phrase))
+        words, keys = [], []
+        for number, part in enumerate(text.split("*")):
+            found = licence_words(part.encode())
+            if number % 2:
+                keys.append((len(words), tuple(found)))
+            words += found
+        out.append(Template(label, tuple(words), tuple(keys), phrase))
     return out
 
 
@@ -87,41 +78,56 @@ def document_frequencies(docs: DataFrame, known: list[Template]) -> dict[bytes,
 
 
 class RareWordIndex:
-    """Postings (template, position) of the highest-IDF words of each template's key phrase."""
+    """Postings of the words of all templates, the rarest of which are looked up for each text."""
 
     def __init__(self, known: list[Template], frequencies: dict[bytes, int]):
         self.known = known
-        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        self.needed = []
-        self.idf = {w: -math.log1p(frequencies.get(w, 0)) for t in known for w in t.words}
-        for number, t in enumerate(known):
-            rare = sorted(set(t.key), key=lambda w: (-self.idf[w], w))[:RARE_WORDS]
-            for at, word in enumerate(t.key):
-                if word in rare:
-                    self.postings[word].append((number, t.key_start + at))
-            self.needed.append(min(AGREEING, sum(w in rare for w in t.key)))
-        self.postings = dict(self.postings)
+        self.places: list[dict[bytes, list[int]]] = []
+        for t in known:
+            places = defaultdict(list)
+            for at, word in enumerate(t.words):
+                places[word].append(at)
+            # By falling inverse document frequency.
+            self.places.append({w: places[w] for w in sorted(places, key=lambda w: (frequencies.get(w, 0), w))})
+        self.required = [frozenset(w for _, key in t.keys for w in key) for t in known]
+        self.some_required = frozenset(min(r, key=lambda w: (frequencies.get(w, 0), w)) for r in self.required)
 
     def matches(self, words: list[bytes]) -> list[tuple[int, int, float]]:
-        """(template number, word position of its key phrase, share of the template's words found there)."""
-        votes = Counter()
-        lookup = self.postings.get
-        rare = self.postings.keys()
-        if rare.isdisjoint(words):
+        """(template number, word position of its first key phrase, share of the template's words found in place)."""
+        if self.some_required.isdisjoint(words):
             return []
+        present = set(words)
+        chosen = {number: list(islice(filter(present.__contains__, self.places[number]), RARE_WORDS))
+                  for number, required in enumerate(self.required) if required <= present}
+        wanted = {w for rare in chosen.values() for w in rare}
+        here = defaultdict(list)
         for at, word in enumerate(words):
-            if word in rare:
-                for number, position in lookup(word):
-                    votes[number, at - position] += 1
-        found = []
-        for (number, start), n in votes.items():
-            t = self.known[number]
-            at = start + t.key_start
-            if n >= self.needed[number] and at >= 0 and tuple(words[at:at + len(t.key)]) == t.key:
-                here = words[max(0, start):start + len(t.words)]
-                same = sum(a == b for a, b in zip(here, t.words[max(0, -start):]))
-                found.append((number, at, same / len(t.words)))
-        return found
+            if word in wanted:
+                here[word].append(at)
+        return [m for number, rare in chosen.items() for m in self._places(number, rare, here, words)]
+
+    def _places(self, number: int, rare: list[bytes], here: dict[bytes, list[int]], words: list[bytes]) -> list[tuple[int, int, float]]:
+        t, places = self.known[number], self.places[number]
+        votes = Counter()
+        for word in rare:
+            votes.update({at - q for at in here[word] for q in places[word]})
+        needed, shift = min(AGREEING, len(rare)), 0 if t.phrase else SHIFT
+        found = {}
+        for start, n in votes.items():
+            if n >= needed:
+                keys = [_nearest(words, key, start + q, shift) for q, key in t.keys]
+                if None not in keys:
+                    same = sum(a == b for a, b in zip(words[max(0, start):start + len(t.words)], t.words[max(0, -start):]))
+                    found[keys[0]] = max(found.get(keys[0], 0.0), same / len(t.words))
+        return [(number, at, share) for at, share in found.items()]
+
+
+def _nearest(words: list[bytes], key: tuple[bytes, ...], expected: int, shift: int) -> int | None:
+    """Where the key phrase stands, at most ``shift`` words from the expected place."""
+    for at in sorted(range(max(0, expected - shift), expected + shift + 1), key=lambda at: abs(at - expected)):
+        if tuple(words[at:at + len(key)]) == key:
+            return at
+    return None
 
 
 def scan_licences(docs: DataFrame, known: list[Template] | None = None) -> DataFrame:
