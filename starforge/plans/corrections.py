@@ -74,20 +74,25 @@ def run_merge_arrival_corrections(spark: SparkSession, data_dir: str) -> DataFra
     return read_fact(spark, f"{warehouse}/fact_immigration")
 
 
-def quarantine(spark: SparkSession, raw: DataFrame, bindings: Mapping[str, KeySet], folder: str) -> DataFrame:
-    """Store valid forms as facts and the others, raw, with all columns that fail; return the rejected ones.
-
-    Ports are validated too. The tables are ``accepted`` and ``rejected`` under ``folder``.
-    """
+def judged_forms(raw: DataFrame, bindings: Mapping[str, KeySet]) -> tuple[DataFrame, DataFrame]:
+    """Valid forms as facts, and the others raw with ``failed_columns``, every column whose code no dictionary has. Ports are validated too."""
     rules = sorted([*ARRIVAL_RULES, "us_airport_code"])
     whole = raw.withColumn("__raw", F.struct(*raw.columns))
     flagged = rule_flags(type_arrivals(whole, keep=["__raw"]), bindings, rules)
     failed = F.filter(F.array(*[F.when(~F.col(f"__ok_{c}"), F.lit(c)) for c in rules]), lambda c: c.isNotNull())
-    flags = [f"__ok_{c}" for c in rules]
-    judged = flagged.withColumn("failed_columns", failed).drop(*flags)
-    write_parquet(with_stay_days(judged.where(F.size("failed_columns") == 0).drop("__raw", "failed_columns")),
-                  f"{folder}/accepted", partition_by=MONTH)
-    write_parquet(judged.where(F.size("failed_columns") > 0).select("__raw.*", "failed_columns"), f"{folder}/rejected")
+    judged = flagged.withColumn("failed_columns", failed).drop(*[f"__ok_{c}" for c in rules])
+    return (with_stay_days(judged.where(F.size("failed_columns") == 0).drop("__raw", "failed_columns")),
+            judged.where(F.size("failed_columns") > 0).select("__raw.*", "failed_columns"))
+
+
+def quarantine(spark: SparkSession, raw: DataFrame, bindings: Mapping[str, KeySet], folder: str) -> DataFrame:
+    """Store valid forms as facts and the others, raw, with all columns that fail; return the rejected ones.
+
+    The tables are ``accepted`` and ``rejected`` under ``folder``.
+    """
+    accepted, rejected = judged_forms(raw, bindings)
+    write_parquet(accepted, f"{folder}/accepted", partition_by=MONTH)
+    write_parquet(rejected, f"{folder}/rejected")
     rejected = spark.read.parquet(f"{folder}/rejected")
     return type_arrivals(rejected, keep=["failed_columns"]).select("id", *MONTH, "failed_columns")
 

@@ -22,8 +22,13 @@ def write_parquet(
     single_file: bool = False,
 ) -> None:
     """Replace ``path`` with the rows as Parquet. Writes in parallel unless a
-    single file is asked for."""
-    out = df.coalesce(1) if single_file else df
+    single file is asked for.
+
+    Rows of one partition folder are brought together first, so that not every
+    task leaves a file in every folder; Spark splits folders that are too large
+    for one task.
+    """
+    out = df.coalesce(1) if single_file else df.hint("rebalance", *partition_by) if partition_by else df
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

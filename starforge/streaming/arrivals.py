@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -89,19 +90,26 @@ def maintain_port_daily_counts(
 
     No watermark is set: a late form still counts on its arrival day, so no
     row is discarded for lateness. The state holds one count per (port, day).
-    Each micro-batch replaces the served table with the full, current counts.
+    Each micro-batch adds the counts that it changed in a folder of its own, which
+    a repeated batch replaces; ``read_port_daily_counts`` takes the newest ones.
     """
     counts = arrivals_by_port_and_day(build_fact(arrival_stream(spark, landing,
                                                                 max_files_per_trigger), bindings))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     return start_stream(writer, every)
 
 
+def read_port_daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current arrivals per port and day of a table that ``maintain_port_daily_counts`` keeps."""
+    changes = spark.read.schema("us_airport_code string, arrival_date date, arrivals bigint, batch bigint").parquet(table_path)
+    return changes.groupBy("us_airport_code", "arrival_date").agg(F.max_by("arrivals", "batch").alias("arrivals"))
+
+
 def dedupe_stream(
     spark: SparkSession,
     landing: str,

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from starforge.plans.arrivals import build_fact
 from starforge.schemas import RAW_ARRIVALS
-from starforge.streaming.arrivals import dedupe_stream, ingest_to_fact, read_stream_fact
+from starforge.streaming.arrivals import (
+    dedupe_stream, ingest_to_fact, maintain_port_daily_counts, read_port_daily_counts, read_stream_fact,
+)
 
 NAMES = RAW_ARRIVALS.fieldNames()
 
@@ -73,3 +75,16 @@ def test_interval_trigger_returns_a_running_query(spark, tmp_path):
         assert spark.read.schema(RAW_ARRIVALS).parquet(str(tmp_path / "out")).count() == 1
     finally:
         query.stop()
+
+
+def test_port_counts_write_only_changed_days(spark, tmp_path):
+    # Made-up forms: the second delivery adds one to a port and day, and repeats no other.
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "counts", "ckpt"))
+    other = list(_form(3, 101.0, "SA"))
+    other[NAMES.index("i94port")] = "P2"
+    for forms in ([_form(1, 101.0, "SA"), _form(2, 102.0, "SA"), tuple(other)], [_form(4, 102.0, "SA")]):
+        spark.createDataFrame(forms, RAW_ARRIVALS).write.mode("append").parquet(landing)
+        maintain_port_daily_counts(spark, landing, _keys(spark), out, ckpt)
+    day = dt.date(2016, 4, 1)
+    assert {tuple(r) for r in read_port_daily_counts(spark, out).collect()} == {("P1", day, 3), ("P2", day, 1)}
+    assert spark.read.parquet(out).count() == 3
