@@ -1,9 +1,10 @@
 """Repeated and corrected arrival forms.
 
 A form can arrive more than once (whole-row repeats) or be corrected later
-(same record id, other values). Every job here aggregates with map-side
-combining, so a record id or a row repeated very many times is collapsed
-inside each task before the shuffle.
+(same record id, other values). Most forms arrive once: these are told apart by
+their ids alone, and only the others are compared as whole rows. Every job here
+aggregates with map-side combining, so a record id or a row repeated very many
+times is collapsed inside each task before the shuffle.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starforge.plans.arrivals import build_fact, model_inputs
 from starforge.operators.columns import bulk_cast
-from starforge.operators.dedupe import duplicate_rows
+from starforge.operators.dedupe import duplicate_rows, split_repeated
 from starforge.sources.tables import Inputs
 
 
@@ -32,7 +33,7 @@ def corrected_records(raw: DataFrame, key: str = "cicid") -> DataFrame:
     A column differs when its non-NULL values are not all equal, or when some
     versions have it NULL and others do not.
     """
-    versions = raw.distinct()
+    versions = split_repeated(raw, [key])[1].distinct()
     others = [c for c in raw.columns if c != key]
     aggs = [F.count(F.lit(1)).alias("versions")]
     for c in others:

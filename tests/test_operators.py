@@ -256,3 +256,16 @@ def test_text_with_line_breaks_quotes_and_commas_comes_back(spark, tmp_path):
         path = str(tmp_path / f"text{ord(sep)}.csv")
         write_csv(df, path, header=True, sep=sep)
         assert sorted(map(tuple, read(spark, path, df.schema).collect())) == rows
+
+
+def test_split_repeated_keeps_every_row_and_shuffles_keys_only(spark):
+    from starforge.operators.dedupe import split_repeated
+
+    # Made-up keys: most occur once, some twice, and NULL three times.
+    rows = [(float(i), f"a{i}") for i in range(500)] + [(float(i), "b") for i in range(0, 500, 50)] + [(None, "c")] * 3
+    df = spark.createDataFrame(rows, "k double, v string")
+    once, repeated = split_repeated(df, ["k"])
+    assert sorted(map(repr, once.unionAll(repeated).collect())) == sorted(map(repr, df.collect()))
+    assert {r.k for r in repeated.collect()} >= {*map(float, range(0, 500, 50)), None} and once.count() > 450
+    for part in (once, repeated):
+        assert "Exchange hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString()
