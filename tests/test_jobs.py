@@ -222,3 +222,23 @@ def test_returning_travellers_over_both_deliveries(spark, small_dir):
             for n, x in seen.items() if len({m for m, _, _ in x}) > 1}
     got = {r.admission_number: (r.months, r.ports, r.forms) for r in run_returning_travellers(spark, small_dir).collect()}
     assert want and got == want
+
+
+def test_delimited_text_without_line_breaks_in_fields_is_divided_among_tasks(spark, tmp_path):
+    from starforge.schemas import ddl_schema
+    from starforge.sources.readers import may_break_lines, read_csv
+
+    schema = ddl_schema("a string, b string")
+    # Made-up fields: quotes, separators and, in the second folder, a line break after a stray quote.
+    for name, broken, rest in (("whole", False, ['say ""hi"", you', '"']), ("broken", True, ["two\nlines"])):
+        rows = [("x" * 50, str(i)) for i in range(2000)] + [(text, "z") for text in rest]
+        path = str(tmp_path / name)
+        spark.createDataFrame(rows, schema).coalesce(1).write.option("header", True).option("escape", '"').csv(path)
+        assert may_break_lines(spark, path) == broken
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+        try:
+            back = read_csv(spark, path, schema)
+            assert (back.rdd.getNumPartitions() > 1) != broken
+            assert sorted(map(tuple, back.collect())) == sorted(rows)
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
