@@ -23,7 +23,8 @@ def repeated_records(raw: DataFrame, report: tuple[str, ...] = ("cicid", "i94yr"
 
     Grouping treats NULL as equal to NULL and NaN as equal to NaN.
     """
-    counts = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    _, repeated = split_repeated(raw, report)
+    counts = repeated.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     return counts.where(F.col("copies") > 1).select(*report, "copies")
 
 
