@@ -66,9 +66,10 @@ def latest_version(raw: DataFrame, key: str = "cicid", order: str = "depdate") -
         *[F.col(c) for c in rest],
         F.col(order),
     )
-    return (raw.groupBy(key).agg(F.min(rank).alias("__keep"))
-            .select(key, *[F.col(f"__keep.{c}").alias(c) for c in rest + [order]])
-            .select(*raw.columns))
+    once, repeated = split_repeated(raw, [key])
+    return once.unionAll(repeated.groupBy(key).agg(F.min(rank).alias("__keep"))
+                         .select(key, *[F.col(f"__keep.{c}").alias(c) for c in rest + [order]])
+                         .select(*raw.columns))
 
 
 def run_repeated_arrival_records(spark: SparkSession, data_dir: str) -> DataFrame:
