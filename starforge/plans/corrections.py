@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,46 +22,71 @@ from starforge.plans.arrivals import (
 )
 from starforge.plans.records import latest_version
 from starforge.plans.refresh import extend_dates, report_months
-from starforge.session import checkpointed, run_folder
+from starforge.session import bounded_broadcast, checkpointed, run_folder
 from starforge.sources.sinks import write_parquet
 from starforge.sources.tables import Inputs
 
 MONTH = ["report_year", "report_month"]
 
+# Ids are small, so more of them than of whole rows may be sent to every task: some 60 MB.
+KEYS_TO_BROADCAST = 1_000_000
+
 
 def merge_delivery(
     spark: SparkSession, delivered: DataFrame, year: int, month: int, warehouse: str, bindings: Mapping[str, KeySet],
 ) -> None:
     """Merge the raw forms of one report month into the fact under ``warehouse``.
 
-    The newest version of each delivered id is added to ``versions``, valid or
-    not. The current version of an id is the newest of all deliveries so far; if
-    it is invalid, the id has no fact. Only months that hold or get a delivered
-    id are written again. Merging a delivery once more, for instance after a run
+    The current version of an id is the newest of all deliveries so far; if it
+    is invalid, the id has no fact. Only months that hold or get a delivered id
+    are written again. Merging a delivery once more, for instance after a run
     that stopped midway, gives the same table, and so does any order.
+
+    ``versions`` gets the newest version of each delivered id, valid or not, once
+    its facts are stored. So forms found there are merged already. Of everything
+    stored before only the ids are shuffled; whole rows are read for the few ids
+    that come again.
     """
     versions, fact_path = f"{warehouse}/versions", f"{warehouse}/fact_immigration"
-    latest_version(delivered).write.mode("append").parquet(versions)
-    ids = delivered.select(F.col("cicid").alias("__cicid"), F.col("cicid").cast("bigint").alias("__id"))
-    stored = read_raw_arrivals(spark, versions)
-    current = latest_version(stored.join(ids, stored["cicid"] == ids["__cicid"], "left_semi"))
-    renewed = checkpointed(build_fact(current, bindings))
+    newest = latest_version(delivered)
+    known, stored = _stored(read_fact, spark, fact_path), _stored(read_raw_arrivals, spark, versions)
+    if stored is not None:
+        same_month = stored.where((F.col("i94yr") == float(year)) & (F.col("i94mon") == float(month)))
+        if not same_month.isEmpty():
+            newest = newest.subtract(same_month)
+    newest = checkpointed(newest)
+    if known is not None and newest.isEmpty():
+        return
+    seen = [df.select(F.col(key).cast("bigint").alias("__id")) for df, key in ((stored, "cicid"), (known, "id")) if df is not None]
+    rivals = newest
+    if seen:
+        ids = newest.select(F.col("cicid").cast("bigint").alias("__id"))
+        again = bounded_broadcast(reduce(DataFrame.unionAll, seen).join(ids, "__id", "left_semi").distinct(), KEYS_TO_BROADCAST, materialize=True)
+        if stored is not None:
+            rivals = newest.unionByName(stored.join(again, stored["cicid"].cast("bigint") == again["__id"], "left_semi"))
+    renewed = checkpointed(build_fact(latest_version(rivals), bindings))
     months = {tuple(r) for r in renewed.select(*MONTH).distinct().collect()}  # a few report months
-    try:
-        known = read_fact(spark, fact_path)
-    except AnalysisException:  # the first delivery
+    written = renewed
+    if known is None:  # the first delivery
         months = months or {(year, month)}
     else:
-        replaced = known.join(ids, known["id"] == ids["__id"], "left_semi")
-        months |= {tuple(r) for r in replaced.select(*MONTH).distinct().collect()}
+        months |= {tuple(r) for r in known.join(again, known["id"] == again["__id"], "left_semi").select(*MONTH).distinct().collect()}
         touched = (F.col("report_year").cast("int") * 100 + F.col("report_month")).isin([y * 100 + m for y, m in months])
-        kept = known.where(touched).join(ids, known["id"] == ids["__id"], "left_anti")
-        renewed = checkpointed(kept.unionByName(renewed))
+        written = checkpointed(known.where(touched).join(again, known["id"] == again["__id"], "left_anti")).unionByName(renewed)
     # Each month's own folder is overwritten, so a month without valid forms becomes empty.
     for y, m in sorted(months):
-        (renewed.where((F.col("report_year") == y) & (F.col("report_month") == m)).drop(*MONTH)
+        (written.where((F.col("report_year") == y) & (F.col("report_month") == m)).drop(*MONTH)
          .write.mode("overwrite").parquet(f"{fact_path}/report_year={y}/report_month={m}"))
     extend_dates(spark, renewed, f"{warehouse}/dim_date")
+    newest.write.mode("append").parquet(versions)
+
+
+def _stored(read, spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None before the first delivery."""
+    try:
+        return read(spark, path)
+    except AnalysisException:
+        return None
 
 
 def run_merge_arrival_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
