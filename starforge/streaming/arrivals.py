@@ -1,10 +1,14 @@
 """Continuous ingest of arrival forms as files land in a folder.
 
 Each job reads the landing folder as a file stream under the declared raw
-schema and keeps its progress (and, where needed, its state) in a checkpoint
-folder, so a stopped job resumes where it left off without losing or repeating
-a form. Jobs either drain what has landed and stop, or run on an interval. Dictionaries are static tables joined to every micro-batch by
-broadcast.
+schema and keeps its progress in a checkpoint folder, so a stopped job resumes
+where it left off without losing or repeating a form. Jobs either drain what has
+landed and stop, or run on an interval. Dictionaries are static tables joined to
+every micro-batch by broadcast.
+
+What must be remembered from one micro-batch to the next is kept in tables, with
+a folder for each batch that a repeated batch replaces. So it needs no memory on
+the executors, and no files for each of many state partitions in every batch.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starforge.operators.validate import KeySet
 from starforge.plans.analyses import arrivals_by_port_and_day
@@ -48,6 +52,19 @@ def start_stream(writer, every: str | None) -> StreamingQuery | None:
     return None
 
 
+def write_batch(rows: DataFrame, table_path: str, batch_id: int) -> None:
+    """Store what a micro-batch adds to a table; the same batch once more replaces it."""
+    rows.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
+
+def earlier_batches(spark: SparkSession, table_path: str, schema: StructType, batch_id: int) -> DataFrame:
+    """The rows that micro-batches before this one have stored."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(StructType([*schema, StructField("batch", LongType())])).parquet(table_path)
+    return stored.where(F.col("batch") < batch_id).drop("batch")
+
+
 def ingest_to_fact(
     spark: SparkSession,
     landing: str,
@@ -118,13 +135,31 @@ def dedupe_stream(
     max_files_per_trigger: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery | None:
-    """Pass on each distinct raw form once; rows seen before are remembered in state.
+    """Pass on each distinct raw form once, also across restarts.
 
     Whole-row identity is the key (NULL equals NULL, NaN equals NaN), so later
-    corrections with other values are distinct and all pass.
+    corrections with other values are distinct and all pass. Forms passed on
+    before are those stored under ``out_path``; see ``read_distinct_forms``.
     """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(unseen_forms(batch, earlier_batches(batch.sparkSession, out_path, RAW_ARRIVALS, batch_id)), out_path, batch_id)
+
     raw = arrival_stream(spark, landing, max_files_per_trigger)
-    writer = (raw.dropDuplicates().writeStream.format("parquet")
-              .option("path", out_path).option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    return start_stream(writer, every)
+    return start_stream(raw.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint), every)
+
+
+def unseen_forms(forms: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct forms that are not among ``seen``.
+
+    Equal forms belong to the same report month, so of those seen only the
+    months that ``forms`` has are compared.
+    """
+    months = F.broadcast(forms.select(F.col("i94yr").alias("__year"), F.col("i94mon").alias("__month")).distinct())
+    rivals = seen.join(months, F.col("i94yr").eqNullSafe(F.col("__year")) & F.col("i94mon").eqNullSafe(F.col("__month")), "left_semi")
+    both = forms.withColumn("__seen", F.lit(False)).unionByName(rivals.withColumn("__seen", F.lit(True)))
+    return both.groupBy(*forms.columns).agg(F.max("__seen").alias("__seen")).where(~F.col("__seen")).drop("__seen")
+
+
+def read_distinct_forms(spark: SparkSession, out_path: str) -> DataFrame:
+    """The forms that ``dedupe_stream`` has passed on."""
+    return spark.read.schema(RAW_ARRIVALS).parquet(out_path).select(*RAW_ARRIVALS.fieldNames())

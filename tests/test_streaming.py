@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starforge.plans.arrivals import build_fact
 from starforge.schemas import RAW_ARRIVALS
 from starforge.streaming.arrivals import (
-    dedupe_stream, ingest_to_fact, maintain_port_daily_counts, read_port_daily_counts, read_stream_fact,
+    dedupe_stream, ingest_to_fact, maintain_port_daily_counts, read_distinct_forms, read_port_daily_counts, read_stream_fact,
 )
 
 NAMES = RAW_ARRIVALS.fieldNames()
@@ -88,3 +88,15 @@ def test_port_counts_write_only_changed_days(spark, tmp_path):
     day = dt.date(2016, 4, 1)
     assert {tuple(r) for r in read_port_daily_counts(spark, out).collect()} == {("P1", day, 3), ("P2", day, 1)}
     assert spark.read.parquet(out).count() == 3
+
+
+def test_streams_keep_no_state_partitions(spark, tmp_path):
+    # Made-up forms: one comes twice in a delivery and once more in the next, with a NULL and a NaN.
+    odd = _form(5, float("nan"), "SA")
+    landing = str(tmp_path / "landing")
+    for forms in ([_form(1, 101.0, "SA"), odd, odd], [odd, _form(1, 102.0, "SA")]):
+        spark.createDataFrame(forms, RAW_ARRIVALS).write.mode("append").parquet(landing)
+        dedupe_stream(spark, landing, str(tmp_path / "distinct"), str(tmp_path / "seen"))
+    got = read_distinct_forms(spark, str(tmp_path / "distinct"))
+    assert got.columns == NAMES and sorted(r.cicid for r in got.collect()) == [1, 1, 5]
+    assert not (tmp_path / "seen/state").exists()
