@@ -103,28 +103,24 @@ def maintain_port_daily_counts(
     max_files_per_trigger: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery | None:
-    """Keep daily arrivals per port up to date; counts survive restarts in the state store.
+    """Keep daily arrivals per port up to date, across restarts.
 
     No watermark is set: a late form still counts on its arrival day, so no
-    row is discarded for lateness. The state holds one count per (port, day).
-    Each micro-batch adds the counts that it changed in a folder of its own, which
-    a repeated batch replaces; ``read_port_daily_counts`` takes the newest ones.
+    row is discarded for lateness. Each micro-batch stores what it adds to the
+    ports and days that it has forms of; ``read_port_daily_counts`` sums this up.
     """
-    counts = arrivals_by_port_and_day(build_fact(arrival_stream(spark, landing,
-                                                                max_files_per_trigger), bindings))
+    fact = build_fact(arrival_stream(spark, landing, max_files_per_trigger), bindings)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        write_batch(arrivals_by_port_and_day(batch), table_path, batch_id)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
-    return start_stream(writer, every)
+    return start_stream(fact.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint), every)
 
 
 def read_port_daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """The current arrivals per port and day of a table that ``maintain_port_daily_counts`` keeps."""
-    changes = spark.read.schema("us_airport_code string, arrival_date date, arrivals bigint, batch bigint").parquet(table_path)
-    return changes.groupBy("us_airport_code", "arrival_date").agg(F.max_by("arrivals", "batch").alias("arrivals"))
+    added = spark.read.schema("us_airport_code string, arrival_date date, arrivals bigint").parquet(table_path)
+    return added.groupBy("us_airport_code", "arrival_date").agg(F.sum("arrivals").alias("arrivals"))
 
 
 def dedupe_stream(

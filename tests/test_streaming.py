@@ -97,6 +97,7 @@ def test_streams_keep_no_state_partitions(spark, tmp_path):
     for forms in ([_form(1, 101.0, "SA"), odd, odd], [odd, _form(1, 102.0, "SA")]):
         spark.createDataFrame(forms, RAW_ARRIVALS).write.mode("append").parquet(landing)
         dedupe_stream(spark, landing, str(tmp_path / "distinct"), str(tmp_path / "seen"))
+        maintain_port_daily_counts(spark, landing, _keys(spark), str(tmp_path / "counts"), str(tmp_path / "counted"))
     got = read_distinct_forms(spark, str(tmp_path / "distinct"))
     assert got.columns == NAMES and sorted(r.cicid for r in got.collect()) == [1, 1, 5]
-    assert not (tmp_path / "seen/state").exists()
+    assert not (tmp_path / "seen/state").exists() and not (tmp_path / "counted/state").exists()
