@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starforge.operators.validate import KeySet
 from starforge.plans.arrivals import clean_arrivals
 from starforge.schemas import RAW_ARRIVALS, WHOLE_NUMBER_ARRIVALS
-from starforge.streaming.arrivals import form_stream, start_stream
+from starforge.streaming.arrivals import earlier_batches, form_stream, start_stream, write_batch
 
 WITHIN_DAYS = 90
 
@@ -52,19 +52,39 @@ def match_quick_returns(
     max_files_per_trigger: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery | None:
-    """Append each quick return once, whichever of its two forms lands first.
+    """Add each quick return once, whichever of its two forms lands first.
 
-    Forms may be months late, so none is dropped: the state keeps a few columns
-    of each valid form with an admission number. On a cluster, keep it in RocksDB.
+    Forms may be months late, so none is dropped: a few columns of each valid
+    form with an admission number are kept in tables beside the matches. In a
+    micro-batch, new forms meet all returns, and earlier forms the new returns.
     """
     forms = clean_arrivals(form_stream(spark, landing, RAW_ARRIVALS, max_files_per_trigger), bindings)
     returns = clean_arrivals(form_stream(spark, returns_landing, WHOLE_NUMBER_ARRIVALS, max_files_per_trigger), bindings)
-    writer = (quick_returns(forms, returns).writeStream.format("parquet")
-              .option("path", out_path).option("checkpointLocation", checkpoint).outputMode("append"))
-    return start_stream(writer, every)
+    landed = (forms.select(F.lit(False).alias("returned"), "admission_number", "id", F.col("departure_date").alias("date"))
+              .unionAll(returns.select(F.lit(True), "admission_number", "id", "arrival_date"))
+              .where(F.col("admission_number").isNotNull() & F.col("date").isNotNull()))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        kept = f"{out_path}/forms"
+        earlier = earlier_batches(batch.sparkSession, kept, batch.schema, batch_id)
+        write_batch(batch.distinct().join(earlier, batch.columns, "left_anti"), kept, batch_id)
+        new = batch.sparkSession.read.schema(batch.schema).parquet(f"{kept}/batch={batch_id}")
+        matches = quick_returns(_left(new), _came(new.unionAll(earlier))).unionAll(quick_returns(_left(earlier), _came(new)))
+        write_batch(matches, f"{out_path}/matches", batch_id)
+
+    return start_stream(landed.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint), every)
+
+
+def _left(forms: DataFrame) -> DataFrame:
+    return forms.where(~F.col("returned")).withColumnRenamed("date", "departure_date")
+
+
+def _came(forms: DataFrame) -> DataFrame:
+    return forms.where("returned").withColumnRenamed("date", "arrival_date")
 
 
 def read_quick_returns(spark: SparkSession, out_path: str) -> DataFrame:
-    """The committed quick returns of a streamed folder."""
-    return spark.read.schema("admission_number bigint, id bigint, departure_date date, return_id bigint, return_date date, "
-                             "days_away int").parquet(out_path)
+    """The quick returns that ``match_quick_returns`` has found."""
+    found = spark.read.schema("admission_number bigint, id bigint, departure_date date, return_id bigint, return_date date, "
+                              "days_away int").parquet(f"{out_path}/matches")
+    return found.drop("batch")

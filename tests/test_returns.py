@@ -45,3 +45,4 @@ def test_streams_match_what_whole_tables_do(spark, tmp_path):
         match_quick_returns(spark, *folders[:2], KEYS, *folders[2:])
     streamed = read_quick_returns(spark, folders[2]).collect()
     assert len(streamed) == len(expected) and {tuple(r) for r in streamed} == expected
+    assert not (tmp_path / "checkpoint/state").exists()
