@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.columns import bulk_cast
+from starforge.operators.dedupe import split_repeated
 from starforge.plans.arrivals import build_fact, model_inputs
 from starforge.plans.records import latest_version
 from starforge.session import checkpointed
@@ -19,13 +20,14 @@ def open_stays(forms: DataFrame) -> DataFrame:
     the form has no number. ``overdue`` stays have none, and the day until
     which the traveller was admitted lies before the newest arrival of all.
 
-    Arrivals are reduced to the days of each traveller before they are put in
-    order, so a traveller with very many forms has no more rows there than days.
+    Only travellers with several forms can come back, so only their arrivals are
+    put in order, reduced to the days of each traveller before: one with very
+    many forms has no more rows there than days.
     """
     forms = checkpointed(forms.select("id", "admission_number", "arrival_date", "allowed_stay_date", "departure_date"))
     newest = forms.agg(F.max("arrival_date")).scalar()
-    days = forms.where(F.col("admission_number").isNotNull() & F.col("arrival_date").isNotNull()).select(
-        "admission_number", "arrival_date").distinct()
+    arrivals = forms.where(F.col("admission_number").isNotNull() & F.col("arrival_date").isNotNull()).select("admission_number", "arrival_date")
+    days = split_repeated(arrivals, ["admission_number"])[1].distinct()
     following = days.withColumn("next_arrival_date", F.lead("arrival_date").over(
         Window.partitionBy("admission_number").orderBy("arrival_date"))).where(F.col("next_arrival_date").isNotNull())
     still_open = forms.where(F.col("departure_date").isNull()).drop("departure_date")
