@@ -269,3 +269,13 @@ def test_split_repeated_keeps_every_row_and_shuffles_keys_only(spark):
     assert {r.k for r in repeated.collect()} >= {*map(float, range(0, 500, 50)), None} and once.count() > 450
     for part in (once, repeated):
         assert "Exchange hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString()
+
+
+def test_more_rows_are_spread_over_more_tasks(spark):
+    from starforge.session import spread
+
+    # Made-up ids in a row: Spark would join them to a few partitions, since they take so few bytes.
+    rows = spread(spark.range(50_000).selectExpr("id % 40000 AS k"), ["k"], rows_per_task=1000)
+    counted = rows.groupBy("k").count().groupBy(F.spark_partition_id()).agg(F.count("*").alias("keys"), F.sum("count").alias("n")).collect()
+    assert len(counted) == 50 and max(r.keys for r in counted) < 1600 and sum(r.keys for r in counted) == 40_000
+    assert sum(r.n for r in counted) == 50_000
