@@ -44,3 +44,16 @@ def test_one_day_and_one_traveller(spark):
     fact = spark.createDataFrame(rows, columns).selectExpr("admission_number", "to_date(arrival_date) AS arrival_date", "id", "us_airport_code")
     got = {"".join(r.ports): r.travellers for r in routes.frequent_port_sequences(fact).collect()}
     assert got == {"AB": 2, "BA": 2, "ABA": 2}
+
+
+def test_more_arrivals_are_searched_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(routes, "VISITS_PER_TASK", 2)
+    # Made-up travellers who all go from A to B a month later, and some who come once.
+    fact = spark.range(140).selectExpr(
+        "id % 100 AS admission_number", "id", "add_months(date'2016-01-05', int(id / 100)) AS arrival_date", "IF(id < 100, 'A', 'B') AS us_airport_code")
+    spark.sparkContext.setJobGroup("routes", "port sequences")
+    got = [(r.ports, r.travellers) for r in routes.frequent_port_sequences(fact).collect()]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("routes") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == [(["A", "B"], 40)] and max(s.numTasks for s in stages if s) >= 80 // 2
