@@ -10,6 +10,8 @@ Everything runs as DataFrame expressions, without Python on the executors.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ MAX_CLASS_DISTANCE = 0.26
 MAX_WORD_DISTANCE = 0.34
 # Chance alone takes short texts far from their language, by about a number over the root of their words, so the limits
 # of both word distances fall with the length, towards what a text's style explains. Many words that are each rare
-# leave much to chance; the share of all common words together tells lists from prose in short texts too.
+# leave much to chance, the more so the more common words a language has: by the root of their number over 8 ln 2. The
+# share of all common words together tells lists from prose in short texts too.
 STYLE_DISTANCE = 0.1
 WORD_CHANCE, COMMON_CHANCE = 3.0, 0.6
 MIN_CHARS = 200
@@ -150,6 +153,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     by_common = F.expr(f"{_divergence(FOUND_WORDS, '(1 - ref_other)')} + {_divergence(OTHER_WORDS, 'ref_other')}")
     far = lambda value: F.sqrt(F.greatest(value, F.lit(0.0)))
     limit = lambda chance: STYLE_DISTANCE + chance / F.sqrt("n_words")
+    n_common = F.size(F.filter(F.map_values("ref_words"), lambda share: share >= COMMON_SHARE))
+    word_chance = F.greatest(F.lit(WORD_CHANCE), F.sqrt(n_common / (8 * math.log(2))))
     return (joined.withColumn("class_distance", F.when(F.col("chars") >= MIN_CHARS, far(F.expr(by_class))))
             .withColumn("word_distance", F.when(F.col("n_words") >= MIN_HISTOGRAM_WORDS, far(by_word)))
             .withColumn("common_distance", F.when(F.col("n_words") >= MIN_HISTOGRAM_WORDS, far(by_common)))
@@ -157,7 +162,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
                         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE)
-                     & F.coalesce(F.col("word_distance") <= F.least(F.lit(MAX_WORD_DISTANCE), limit(WORD_CHANCE)), F.lit(True))
+                     & F.coalesce(F.col("word_distance") <= F.least(F.lit(MAX_WORD_DISTANCE), limit(word_chance)), F.lit(True))
                      & F.coalesce(F.col("common_distance") <= limit(COMMON_CHANCE), F.lit(True))).alias("kept"),
                     "class_distance", "word_distance"))
 
