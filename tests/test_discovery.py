@@ -62,6 +62,8 @@ def test_included_columns(spark, small_dir):
     assert ("a", "n", "b", "t", 2) in got and ("a", "t", "b", "t", 1) in got
     star = {"arrivals_fact" if t == "fact_immigration" else t: df.cache() for t, df in star_with_dates(spark, small_dir).items()}
     assert {tuple(r) for r in structure.run_included_columns(spark, small_dir).collect()} == plain_inclusions(star)
+    for df in star.values():  # later plans would read the cached rows
+        df.unpersist()
 
 
 def test_drift_is_near_the_exact_distance(spark, mid_dir):
