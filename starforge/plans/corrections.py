merge_arrival_corrections: read each delivery once

Symptom: merging a month of forms scanned the whole delivered input four times, and every form stored so far four times if any id came again.
Evidence: for 13 deliveries out of 0.3 million forms, 15.9 of the 22.2 million rows read came from these repeated scans, since finding the newest version of each id goes over its rows four times.
Fix: store the delivered forms, and the stored versions whose ids come again, before they are compared; the four passes then read only these few rows.
Effect: at 1 GB of input CPU 3103 -> 2937 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 28.81 -> 18.19 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 219 -> 219 MB; at 6 GB of input CPU 12291 -> 12500 s, shuffle 16.41 -> 16.33 GB, spill 0.25 -> 0.25 GB, read 172.81 -> 108.64 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 1578 -> 1578 MB; with hot keys, at 1 GB of input CPU 2766 -> 2852 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 28.69 -> 18.13 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -48,7 +48,8 @@ def merge_delivery(
     that come again.
     """
     versions, fact_path = f"{warehouse}/versions", f"{warehouse}/fact_immigration"
-    newest = latest_version(delivered)
+    # latest_version reads its rows four times: give it stored copies of only the rows that it compares.
+    newest = latest_version(checkpointed(delivered))
     known, stored = _stored(read_fact, spark, fact_path), _stored(read_raw_arrivals, spark, versions)
     if stored is not None:
         same_month = stored.where((F.col("i94yr") == float(year)) & (F.col("i94mon") == float(month)))
@@ -63,7 +64,8 @@ def merge_delivery(
         ids = newest.select(F.col("cicid").cast("bigint").alias("__id"))
         again = bounded_broadcast(reduce(DataFrame.unionAll, seen).join(ids, "__id", "left_semi").distinct(), KEYS_TO_BROADCAST, materialize=True)
         if stored is not None:
-            rivals = newest.unionByName(stored.join(again, stored["cicid"].cast("bigint") == again["__id"], "left_semi"))
+            earlier = checkpointed(stored.join(again, stored["cicid"].cast("bigint") == again["__id"], "left_semi"))
+            rivals = newest.unionByName(earlier)
     renewed = checkpointed(build_fact(latest_version(rivals), bindings))
     months = {tuple(r) for r in renewed.select(*MONTH).distinct().collect()}  # a few report months
     written = renewed

@@ -6,7 +6,8 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.plans.arrivals import arrival_bindings, build_fact, model_inputs, read_fact
+from starforge.plans import corrections
+from starforge.plans.arrivals import arrival_bindings, build_fact, model_inputs, read_fact, read_raw_arrivals
 from starforge.plans.corrections import merge_delivery, present_by_day, quarantine
 from starforge.plans.records import latest_version
 from starforge.sources.tables import Inputs
@@ -43,6 +44,18 @@ def test_merged_fact_has_the_current_version_of_each_form(spark, deliveries, tmp
     assert {r.arrival_date for r in fact.collect()} <= dates
 
 
+def test_merging_reads_a_delivery_and_the_stored_versions_once(spark, deliveries, tmp_path, monkeypatch):
+    by_month, bindings = deliveries
+    compared = []
+    monkeypatch.setattr(corrections, "latest_version", lambda df: compared.append(df.inputFiles()) or latest_version(df))
+    for month in (1, 2):
+        by_month[month].write.parquet(f"{tmp_path}/delivered/{month}")
+        delivered = read_raw_arrivals(spark, f"{tmp_path}/delivered/{month}")
+        merge_delivery(spark, delivered, 2016, month, f"{tmp_path}/warehouse", bindings)
+    assert len(compared) == 4 and all(compared)
+    assert not [f for files in compared for f in files if str(tmp_path) in f]  # only stored copies are read again
+
+
 def test_quarantine_divides_the_forms(spark, odd_dir, tmp_path):
     inputs = Inputs(spark, odd_dir)
     bindings = arrival_bindings(inputs, validate_ports=True)
