@@ -7,6 +7,7 @@ import pytest
 
 from starforge.plans import analyses, arrivals, exploration, star
 from starforge.plans.arrivals import build_dim_date, fact_frame
+from starforge.plans.countries import build_dim_country, country_frame
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"]
 
@@ -58,3 +59,15 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, small_dir):
     assert "partial_count" in port_days
     assert "partial_min" in latest
     assert "partial_count" in repeats
+
+
+def test_country_dimension_keeps_no_scan_of_the_temperatures(spark, small_dir):
+    files = country_frame(spark, small_dir).inputFiles()
+    assert files and not [f for f in files if "country_temperatures" in f]
+
+
+def test_country_dimension_of_repeated_and_missing_names(spark):
+    countries = spark.createDataFrame([(1, "A"), (2, None), (3, "B")], "code int, name string")
+    means = spark.createDataFrame([("A", 1.0), ("A", 2.0), (None, 3.0), ("C", 4.0)], "name string, avg_temp_cels double")
+    got = {tuple(r) for r in build_dim_country(countries, means).collect()}
+    assert got == {("1", "A", 1.0), ("1", "A", 2.0), ("2", None, None), ("3", "B", None)}
