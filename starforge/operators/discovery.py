candidate_keys: shuffle row numbers instead of whole rows

Symptom: the search for keys shuffled 52 MB for four side sources of 0.1 million rows together.
Evidence: for every set of columns it tried, two whole rows of each group were shuffled, and near a key nearly every row is a group of its own.
Fix: number the different rows once and shuffle only the tried columns with the first and last number of each group. Whole rows are fetched for up to 1,000 pairs of each set that is no key; a set still counts as a key only if no two different rows agree in it.
Effect: at 1 GB of input CPU 1102 -> 730 s, shuffle 4.47 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.29 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 302 -> 42 MB; at 6 GB of input CPU 3214 -> 2025 s, shuffle 22.94 -> 12.98 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 7.56 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 1402 -> 862 s, shuffle 5.63 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.48 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 302 -> 42 MB.

@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
+from starforge.session import checkpointed
+
 _BITS = 63  # columns that one long can tell apart
+_PAIRS = 1000  # pairs of rows compared in each round for each set of columns that is no key
 
 
 def included_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,27 +76,35 @@ def minimal_keys(table: DataFrame) -> list[list[str]]:
     Two different rows that agree in some columns rule out every set of only
     those. So sets are tried level by level, in rounds: the smallest that
     nothing found so far rules out are grouped by, all in one job. A set whose
-    groups hold no two different rows is a key and nothing wider is tried; the
-    others give new pairs of rows. Only the sets of columns in which such pairs
-    agree reach the driver.
+    groups hold no two rows is a key and nothing wider is tried; the others give
+    new pairs of rows. Rows are numbered, so only a set's own columns and these
+    numbers are shuffled for it. Whole rows meet for a few pairs of each set: one
+    is enough to rule it out, more of them save rounds. Only the sets of columns
+    in which such pairs agree reach the driver.
     """
     names = table.columns
-    rows = table.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)])
-    columns = rows.columns
+    columns = [f"c{i}" for i in range(len(names))]
+    different = table.select(*[F.col(f"`{c}`").alias(x) for c, x in zip(names, columns)]).distinct()
+    rows = checkpointed(different.withColumn("row", F.monotonically_increasing_id()))
+    agrees = [F.when(F.col(f"low.{c}").eqNullSafe(F.col(f"high.{c}")), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+              for i, c in enumerate(columns)]
     agreeing: set[int] = set()
     keys: set[int] = set()
     while True:
         tried = [x for x in _smallest_outside(agreeing, len(names)) if x not in keys]
         if not tried:
             break
-        agrees = [F.when(F.col(f"low.{c}").eqNullSafe(F.col(f"high.{c}")), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-                  for i, c in enumerate(columns)]
-        witnesses = reduce(DataFrame.unionAll, [
+        pairs = reduce(DataFrame.unionAll, [
             rows.groupBy(*[c for i, c in enumerate(columns) if x >> i & 1])
-            .agg(F.min(F.struct(*columns)).alias("low"), F.max(F.struct(*columns)).alias("high"))
-            .select(F.lit(x).cast("long").alias("tried"), reduce(Column.__add__, agrees).alias("agree"))
-            .where(F.col("agree") != (1 << len(names)) - 1)
-            for x in tried]).distinct().collect()
-        agreeing |= {w.agree for w in witnesses}
-        keys |= set(tried) - {w.tried for w in witnesses}
+            .agg(F.min("row").alias("first"), F.max("row").alias("last")).where(F.col("first") < F.col("last"))
+            .select(F.lit(x).cast("long").alias("tried"), "first", "last").limit(_PAIRS)
+            for x in tried]).collect()
+        keys |= set(tried) - {p.tried for p in pairs}
+        if pairs:
+            ends = table.sparkSession.createDataFrame(
+                [(n, row) for n, p in enumerate({(p.first, p.last) for p in pairs}) for row in p], "pair int, row long")
+            witnesses = (rows.join(F.broadcast(ends), "row").groupBy("pair")
+                         .agg(F.min(F.struct(*columns)).alias("low"), F.max(F.struct(*columns)).alias("high"))
+                         .select(reduce(Column.__add__, agrees).alias("agree")).distinct().collect())
+            agreeing |= {w.agree for w in witnesses}
     return sorted(sorted(names[i] for i in range(len(names)) if key >> i & 1) for key in keys)

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from starforge.operators import discovery
 from starforge.operators.discovery import included_columns, minimal_keys
 from starforge.operators.drift import drift_by_month
 from starforge.plans import structure
@@ -32,6 +33,17 @@ def test_smallest_keys_of_made_up_tables(spark):
         assert minimal_keys(table) == plain_keys(table.columns, rows)
 
 
+@pytest.mark.parametrize("pairs", [1, 1000])
+def test_key_search_gathers_whole_rows_only_for_found_pairs(spark, monkeypatch, pairs):
+    frame, plans = type(spark.range(0)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: plans.append(df._jdf.queryExecution().analyzed().toString()) or collect(df))
+    monkeypatch.setattr(discovery, "_PAIRS", pairs)
+    rows = [(i % 4, None if i % 5 == 0 else str(i // 3), [0.0, -0.0, float("nan"), None][i // 2 % 4], i // 7) for i in range(40)]
+    assert minimal_keys(spark.createDataFrame(rows + rows[::3], "a int, b string, c double, d int")) == plain_keys("abcd", rows)
+    assert sum("min(struct(" in p for p in plans) and max(p.count("min(struct(") for p in plans) == 1  # not once for each set
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_keys_of_the_side_sources(spark, data_root, folder):
     inputs = Inputs(spark, f"{data_root}/{folder}")
